@@ -305,3 +305,25 @@ SELECT store, metric, CAST(position AS INTEGER) AS position, p1_total, p2_total,
 FROM t""")
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession", "LEDGER_COLUMNS"}]
+
+
+HOLIDAY_TAKINGS_SQL = with_ledger(f"""
+, daily AS (SELECT store, day, coalesce(sum(sales), 0) AS sales FROM {_DATED} GROUP BY store, day),
+e1 AS (SELECT DISTINCT year(day) AS y FROM daily),
+e2 AS (SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c FROM e1),
+e3 AS (SELECT *, b // 4 AS d, b % 4 AS e, (b + 8) // 25 AS f FROM e2),
+e4 AS (SELECT *, (b - f + 1) // 3 AS g FROM e3),
+e5 AS (SELECT *, (19 * a + b - d - g + 15) % 30 AS h, c // 4 AS i, c % 4 AS k FROM e4),
+e6 AS (SELECT *, (32 + 2 * e + 2 * i - h - k) % 7 AS l FROM e5),
+e7 AS (SELECT *, (a + 11 * h + 22 * l) // 451 AS m FROM e6),
+easter AS (SELECT y, make_date(y, (h + l - 7 * m + 114) // 31, (h + l - 7 * m + 114) % 31 + 1) AS easter_day FROM e7),
+hol AS (
+  SELECT DISTINCT x.day FROM (SELECT DISTINCT day FROM daily WHERE year(day) BETWEEN 2019 AND 2026) x
+  JOIN easter ON easter.y = year(x.day)
+  JOIN holiday_rules r ON (
+       (r.month IS NOT NULL AND r.day_of_month IS NOT NULL AND month(x.day) = r.month AND day(x.day) = r.day_of_month)
+    OR ((r.month IS NULL OR r.day_of_month IS NULL) AND r.easter_offset IS NOT NULL AND x.day = easter.easter_day + r.easter_offset))
+   AND (r.first_year IS NULL OR year(x.day) >= r.first_year) AND (r.last_year IS NULL OR year(x.day) <= r.last_year))
+SELECT store, CASE WHEN h.day IS NOT NULL THEN 'holiday' ELSE 'other' END AS kind, count(*) AS days,
+       CAST(sum(sales) AS DECIMAL(22,2)) AS sales, CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
+FROM daily d LEFT JOIN hol h USING (day) GROUP BY ALL""")
