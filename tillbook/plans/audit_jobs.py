@@ -214,6 +214,7 @@ def save_gap_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SAVE_GAP_NOTES_SQL = with_ledger(AUDIT_CTES + """
-, win AS (SELECT store, day, arg_max(note, (edited_at, edit_id)) AS note, true AS hit FROM note_edits GROUP BY store, day)
+, win AS (SELECT store, day, note, true AS hit FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, day ORDER BY edited_at DESC, edit_id DESC) AS rn FROM note_edits) WHERE rn = 1)
 SELECT a.store, a.day, CASE WHEN w.hit THEN coalesce(w.note, '') ELSE a.note END AS note
 FROM audit a LEFT JOIN win w ON a.store = w.store AND a.day = w.day""")
