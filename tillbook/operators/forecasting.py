@@ -16,9 +16,11 @@ from tillbook.operators.holidays import tag_holidays
 from tillbook.operators.totals import daily_totals
 from tillbook.schema import PERIOD_METRICS
 
-# Robust-z scale (1.4826 makes the median absolute deviation consistent with a
-# normal standard deviation) and the usual cut-off for the modified z-score.
+# Factors that make the median absolute deviation (1.4826) and the mean
+# absolute deviation (1.2533) consistent with a normal standard deviation, and
+# the usual cut-off for the modified z-score.
 MAD_SCALE = 1.4826
+MEAN_AD_SCALE = 1.2533
 ANOMALY_THRESHOLD = 3.5
 
 
@@ -79,28 +81,41 @@ def impute_gap_takings(gaps: DataFrame, ledger: DataFrame, rules: DataFrame, wee
     )
 
 
-def anomalous_days(ledger: DataFrame, min_days: int = 4, accuracy: int = 10000) -> DataFrame:
-    """Store days whose sales are unusual for that store, weekday and calendar month.
+def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8, accuracy: int = 10000) -> DataFrame:
+    """Store days whose sales are unusual for that store, weekday and season.
 
-    Baseline per (store, weekday, month of year): the median of daily sales
-    and the median absolute deviation from it (both ``percentile_approx``,
-    partial aggregates).  A day is flagged when its modified z-score
-    |sales - median| / (1.4826 * MAD) exceeds 3.5; groups with fewer than
-    ``min_days`` days or no spread are not judged.
+    The baseline of a day is its seasonal neighbourhood: the same store and
+    weekday within ``weeks`` weeks either side, in the same year and one year
+    (52 weeks) before and after.  Candidate dates are generated and joined on
+    equality, so each day looks at a bounded number of neighbours.  A day is
+    flagged when |sales - median| / scale exceeds 3.5, where scale is the
+    larger of 1.4826 * MAD and 1.2533 * mean absolute deviation from the
+    median: the first resists outlying neighbours, the second keeps a dozen
+    neighbours from producing a freak small spread.  Days with fewer than
+    ``min_neighbours`` reported neighbours, or without spread, are not judged.
     """
-    daily = daily_totals(ledger).select(
-        "store", "day", F.col("sales").cast("double").alias("sales")
-    ).withColumn("weekday", iso_weekday("day")).withColumn("month", F.month("day"))
-    keys = ["store", "weekday", "month"]
-    med = daily.groupBy(*keys).agg(
-        F.percentile_approx("sales", 0.5, accuracy).alias("expected"), F.count(F.lit(1)).alias("days")
+    daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
+    offsets = [y * 364 + 7 * k for y in (-1, 0, 1) for k in range(-weeks, weeks + 1) if (y, k) != (0, 0)]
+    cand = daily.select(
+        "store", "day", "sales", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_off")
+    ).withColumn("_nday", F.date_add("day", F.col("_off")))
+    nb = daily.select(F.col("store").alias("_s"), F.col("day").alias("_nd"), F.col("sales").alias("_nv"))
+    pairs = cand.join(nb, (F.col("store") == F.col("_s")) & (F.col("_nday") == F.col("_nd")))
+    keys = ["store", "day", "sales"]
+    med = pairs.groupBy(*keys).agg(
+        F.percentile_approx("_nv", 0.5, accuracy).alias("expected"), F.count(F.lit(1)).alias("neighbours")
+    )
+    dev = pairs.join(med, keys).withColumn("_absdev", F.abs(F.col("_nv") - F.col("expected")))
+    mad = dev.groupBy(*keys).agg(
+        F.percentile_approx("_absdev", 0.5, accuracy).alias("mad"), F.avg("_absdev").alias("_meanad")
+    )
+    scale = F.greatest(F.lit(MAD_SCALE) * F.col("mad"), F.lit(MEAN_AD_SCALE) * F.col("_meanad"))
+    scored = med.join(mad, keys).withColumn("_scale", scale).where(
+        (F.col("neighbours") >= min_neighbours) & (F.col("_scale") > 0)
     )
-    dev = daily.join(med, keys).withColumn("_absdev", F.abs(F.col("sales") - F.col("expected")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("_absdev", 0.5, accuracy).alias("mad"))
-    scored = dev.join(mad, keys).where((F.col("days") >= min_days) & (F.col("mad") > 0))
-    z = (F.col("sales") - F.col("expected")) / (F.lit(MAD_SCALE) * F.col("mad"))
+    z = (F.col("sales") - F.col("expected")) / F.col("_scale")
     return scored.withColumn("robust_z", z).where(F.abs("robust_z") > ANOMALY_THRESHOLD).select(
-        "store", "day", "weekday", "sales", "expected", "mad", "days",
+        "store", "day", iso_weekday("day").alias("weekday"), "sales", "expected", "mad", "neighbours",
         F.round("robust_z", 3).alias("robust_z"),
         F.when(F.col("robust_z") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )
