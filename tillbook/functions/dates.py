@@ -10,25 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of the date cell: ISO first, then month-first with slashes,
-# each with or without a time of day.
-DAY_TEXT_FORMATS = (
-    "yyyy-MM-dd",
-    "yyyy-MM-dd HH:mm:ss",
-    "MM/dd/yyyy",
-    "MM/dd/yyyy HH:mm:ss",
-)
+# Accepted layouts of the date cell: ISO yyyy-MM-dd, or month-first MM/dd/yyyy,
+# each optionally followed by a time of day HH:mm:ss.
+ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+MONTH_FIRST_LAYOUT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_day_text(text: Column | str, formats: tuple[str, ...] = DAY_TEXT_FORMATS) -> Column:
-    """Naive timestamp of a date cell, or null when blank or unparsable."""
+def parse_day_text(text: Column | str) -> Column:
+    """Naive timestamp of a date cell, or null when blank or unparsable.
+
+    The layout is recognised by its shape first, so a value is parsed at most
+    once; month-first values are rewritten to ISO order, and the
+    string-to-timestamp cast then validates the calendar (31/02/2024,
+    2024-13-01 or 24:00:00 give null).  Everything stays in generated code:
+    no date formatter is tried and rejected per value.
+    """
     trimmed = F.trim(_col(text))
-    parsed = [F.try_to_timestamp(trimmed, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    iso = (
+        F.when(trimmed.rlike(ISO_LAYOUT), trimmed)
+        .when(trimmed.rlike(MONTH_FIRST_LAYOUT), F.regexp_replace(trimmed, MONTH_FIRST_LAYOUT, "$3-$1-$2$4"))
+    )
+    return iso.try_cast("timestamp_ntz")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -37,9 +43,9 @@ def is_blank(text: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def is_bad_day_text(text: Column | str, formats: tuple[str, ...] = DAY_TEXT_FORMATS) -> Column:
+def is_bad_day_text(text: Column | str) -> Column:
     """True when the cell holds text that is not a date in any accepted layout."""
-    return ~is_blank(text) & parse_day_text(text, formats).isNull()
+    return ~is_blank(text) & parse_day_text(text).isNull()
 
 
 def to_day(ts: Column | str) -> Column:
