@@ -81,17 +81,27 @@ def impute_gap_takings(gaps: DataFrame, ledger: DataFrame, rules: DataFrame, wee
     )
 
 
-def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8, accuracy: int = 10000) -> DataFrame:
+def _median(sorted_values: F.Column) -> F.Column:
+    """Median of a sorted, non-empty array (mean of the two middle values when even)."""
+    n = F.size(sorted_values)
+    lo = F.try_element_at(sorted_values, F.greatest(((n + 1) / 2).cast("int"), F.lit(1)))
+    hi = F.try_element_at(sorted_values, (n / 2).cast("int") + 1)
+    return F.when(n > 0, (lo + hi) / 2)
+
+
+def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8) -> DataFrame:
     """Store days whose sales are unusual for that store, weekday and season.
 
     The baseline of a day is its seasonal neighbourhood: the same store and
     weekday within ``weeks`` weeks either side, in the same year and one year
     (52 weeks) before and after.  Candidate dates are generated and joined on
-    equality, so each day looks at a bounded number of neighbours.  A day is
-    flagged when |sales - median| / scale exceeds 3.5, where scale is the
-    larger of 1.4826 * MAD and 1.2533 * mean absolute deviation from the
-    median: the first resists outlying neighbours, the second keeps a dozen
-    neighbours from producing a freak small spread.  Days with fewer than
+    equality, so each day has at most 3 * (2 * weeks + 1) - 1 neighbours;
+    they are gathered and sorted per day, which makes the median and the
+    median absolute deviation exact.  A day is flagged when
+    |sales - median| / scale exceeds 3.5, where scale is the larger of
+    1.4826 * MAD and 1.2533 * mean absolute deviation from the median: the
+    first resists outlying neighbours, the second keeps a dozen neighbours
+    from producing a freak small spread.  Days with fewer than
     ``min_neighbours`` reported neighbours, or without spread, are not judged.
     """
     daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
@@ -101,21 +111,21 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8, a
     ).withColumn("_nday", F.date_add("day", F.col("_off")))
     nb = daily.select(F.col("store").alias("_s"), F.col("day").alias("_nd"), F.col("sales").alias("_nv"))
     pairs = cand.join(nb, (F.col("store") == F.col("_s")) & (F.col("_nday") == F.col("_nd")))
-    keys = ["store", "day", "sales"]
-    med = pairs.groupBy(*keys).agg(
-        F.percentile_approx("_nv", 0.5, accuracy).alias("expected"), F.count(F.lit(1)).alias("neighbours")
-    )
-    dev = pairs.join(med, keys).withColumn("_absdev", F.abs(F.col("_nv") - F.col("expected")))
-    mad = dev.groupBy(*keys).agg(
-        F.percentile_approx("_absdev", 0.5, accuracy).alias("mad"), F.avg("_absdev").alias("_meanad")
+    grouped = pairs.groupBy("store", "day", "sales").agg(F.array_sort(F.collect_list("_nv")).alias("_vals"))
+    with_med = grouped.where(F.size("_vals") >= min_neighbours).withColumn("expected", _median(F.col("_vals")))
+    absdev = F.transform("_vals", lambda v: F.abs(v - F.col("expected")))
+    scored = with_med.withColumn("_dev", F.array_sort(absdev)).select(
+        "store", "day", "sales", "expected",
+        _median(F.col("_dev")).alias("mad"),
+        F.try_divide(F.aggregate("_dev", F.lit(0.0), lambda acc, v: acc + v), F.size("_dev")).alias("_meanad"),
+        F.size("_vals").alias("neighbours"),
     )
     scale = F.greatest(F.lit(MAD_SCALE) * F.col("mad"), F.lit(MEAN_AD_SCALE) * F.col("_meanad"))
-    scored = med.join(mad, keys).withColumn("_scale", scale).where(
-        (F.col("neighbours") >= min_neighbours) & (F.col("_scale") > 0)
-    )
-    z = (F.col("sales") - F.col("expected")) / F.col("_scale")
-    return scored.withColumn("robust_z", z).where(F.abs("robust_z") > ANOMALY_THRESHOLD).select(
-        "store", "day", iso_weekday("day").alias("weekday"), "sales", "expected", "mad", "neighbours",
+    z = F.try_divide(F.col("sales") - F.col("expected"), scale)
+    flagged = scored.where(scale > 0).withColumn("robust_z", z).where(F.abs("robust_z") > ANOMALY_THRESHOLD)
+    return flagged.select(
+        "store", "day", iso_weekday("day").alias("weekday"), "sales",
+        F.round("expected", 2).alias("expected"), F.round("mad", 2).alias("mad"), "neighbours",
         F.round("robust_z", 3).alias("robust_z"),
         F.when(F.col("robust_z") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )
