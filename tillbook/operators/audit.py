@@ -17,13 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_weekday, month_start
-from tillbook.operators.holidays import tag_holidays
+from tillbook.operators.holidays import calendar_between, tag_holidays
 from tillbook.operators.ledger_views import last_reported_day, reported_days
 
 
-def audit_spans(ledger: DataFrame, stores: DataFrame) -> DataFrame:
-    """store, opened_on, last_day, expected (days from opening to last report, 0 when reversed)."""
-    last = last_reported_day(ledger)
+def audit_spans(ledger: DataFrame, stores: DataFrame, reported: DataFrame | None = None) -> DataFrame:
+    """store, opened_on, last_day, expected (days from opening to last report, 0 when reversed).
+
+    With ``reported`` (the distinct reported days), the last day is taken
+    from it, so the ledger is scanned and shuffled once for both.
+    """
+    if reported is None:
+        last = last_reported_day(ledger)
+    else:
+        last = reported.groupBy("store").agg(F.max("day").alias("last_day"))
     dim = stores.where(F.col("opened_on").isNotNull()).select("store", "opened_on")
     spans = last.join(dim, "store")
     expected = F.greatest(F.datediff("last_day", "opened_on") + 1, F.lit(0))
@@ -44,7 +51,8 @@ def missing_days(expected: DataFrame, reported: DataFrame) -> DataFrame:
 
 def gaps(ledger: DataFrame, stores: DataFrame) -> DataFrame:
     """The gaps of the audit, before notes and holidays."""
-    return missing_days(expected_days(audit_spans(ledger, stores)), reported_days(ledger))
+    reported = reported_days(ledger)
+    return missing_days(expected_days(audit_spans(ledger, stores, reported)), reported)
 
 
 def attach_notes(gap_days: DataFrame, notes: DataFrame) -> DataFrame:
@@ -55,9 +63,19 @@ def attach_notes(gap_days: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def missing_day_audit(ledger: DataFrame, stores: DataFrame, notes: DataFrame, rules: DataFrame) -> DataFrame:
-    """store, day, holiday, note for every gap (and every saved note on it), ordered by store then day."""
-    noted = attach_notes(gaps(ledger, stores), notes)
-    return tag_holidays(noted, rules).select("store", "day", "holiday", "note").orderBy("store", "day")
+    """store, day, holiday, note for every gap (and every saved note on it), ordered by store then day.
+
+    Holiday names come from a calendar over the audited range (earliest
+    opening to latest report), derived from the one-row-per-store spans, so
+    the gaps are computed once.
+    """
+    reported = reported_days(ledger)
+    spans = audit_spans(ledger, stores, reported)
+    gap_days = missing_days(expected_days(spans), reported)
+    bounds = spans.agg(F.min("opened_on").alias("lo"), F.max("last_day").alias("hi"))
+    noted = attach_notes(gap_days, notes)
+    tagged = tag_holidays(noted, rules, calendar=calendar_between(rules, bounds))
+    return tagged.select("store", "day", "holiday", "note").orderBy("store", "day")
 
 
 def count_missing_days(audit: DataFrame) -> DataFrame:
