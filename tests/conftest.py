@@ -6,6 +6,11 @@ import pytest
 from tillbook.session import build_session
 
 
+# Python workers import the package when they decode files.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_ROOT, os.environ.get("PYTHONPATH", "")] if p)
+
+
 @pytest.fixture(scope="session")
 def spark():
     s = build_session(
