@@ -151,3 +151,17 @@ def apply_note_edits(audit: DataFrame, edits: DataFrame) -> DataFrame:
     joined = audit.join(win, (F.col("store") == F.col("_es")) & (F.col("day") == F.col("_ed")), "left")
     note = F.when(F.col("_hit"), F.coalesce(F.col("edit_note"), F.lit(""))).otherwise(F.col("note"))
     return joined.select("store", "day", note.alias("note"))
+
+
+def weekday_gap_rate(expected: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per store and ISO weekday: expected days, missed days and the share missed.
+
+    A weekday a store misses almost always is a closing day; scattered misses
+    are outages or lost files.
+    """
+    r = reported.select("store", "day", F.lit(1).alias("_r"))
+    joined = expected.join(r, ["store", "day"], "left")
+    agg = joined.groupBy("store", iso_weekday("day").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("expected"), (F.count(F.lit(1)) - F.count("_r")).alias("missing")
+    )
+    return agg.withColumn("gap_rate", F.col("missing").cast("double") / F.col("expected"))

@@ -218,3 +218,17 @@ SAVE_GAP_NOTES_SQL = with_ledger(AUDIT_CTES + """
   SELECT *, row_number() OVER (PARTITION BY store, day ORDER BY edited_at DESC, edit_id DESC) AS rn FROM note_edits) WHERE rn = 1)
 SELECT a.store, a.day, CASE WHEN w.hit THEN coalesce(w.note, '') ELSE a.note END AS note
 FROM audit a LEFT JOIN win w ON a.store = w.store AND a.day = w.day""")
+
+
+def store_weekday_gap_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each weekday that every audited store missed, to tell closing days from outages."""
+    t = tables(spark, tables_dir)
+    lg = ledger(spark, tables_dir)
+    days = reported(lg)
+    return audit.weekday_gap_rate(audit.expected_days(audit.audit_spans(lg, t.stores, days)), days)
+
+
+STORE_WEEKDAY_GAP_RATE_SQL = with_ledger(AUDIT_CTES + """
+SELECT e.store, CAST(isodow(e.day) AS INTEGER) AS weekday, count(*) AS expected, count(*) - count(r.day) AS missing,
+       CAST(count(*) - count(r.day) AS DOUBLE) / count(*) AS gap_rate
+FROM expected e LEFT JOIN reported r USING (store, day) GROUP BY ALL""")
