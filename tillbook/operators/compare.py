@@ -1,17 +1,24 @@
 """Store and period comparisons.
 
-Requests are answered from ``day_slices``: the ledger folded to one row per
-store, calendar day and "exactly at midnight" flag.  That flag is all a
-closed range of midnights needs (a row at 10:00 on the end date is outside),
-so each request joins at most two rows per day of its store instead of every
-ledger row, and a store with many rows costs no more than one with few.
+Ranges are answered from running totals.  The ledger is folded to one row
+per store and calendar day, with the day's totals and the part of them timed
+exactly at midnight (all a closed range of midnights needs: a row at 10:00
+on the end date is outside).  Over each store's complete calendar, from its
+first to its last reported day, a running sum C(d) gives every range in
+three equality lookups:
+
+    total[start 00:00, end 00:00] = C(end - 1) + midnight(end) - C(start - 1)
+
+so the work is proportional to requests plus days, never requests x days,
+and a store with a third of all rows costs no more than any other.  The
+running-sum window per store is bounded by its days of history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.change import percent_change, period_delta, trend_flag, zero_if_null
@@ -19,18 +26,64 @@ from tillbook.functions.dates import in_closed_range, to_day
 from tillbook.schema import PERIOD_METRICS, STORE_METRICS, TOTAL
 
 
-def day_slices(ledger: DataFrame, metrics=PERIOD_METRICS) -> DataFrame:
-    """Metric sums per (store, day, at_midnight); rows without store or ts are dropped."""
-    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
-    day = to_day("ts")
-    return rows.groupBy(
-        "store", day.alias("day"), (F.col("ts") == day.cast("timestamp_ntz")).alias("at_midnight")
-    ).agg(*[F.sum(m).alias(m) for m in metrics])
+def range_totals(ledger: DataFrame, ranges: DataFrame, metrics=PERIOD_METRICS) -> DataFrame:
+    """Totals of every metric over each range [start 00:00, end 00:00] of its store.
 
+    ``ranges``: key, store, start, end (one row per key).  Returns key and
+    ``<metric>`` totals; reversed ranges and unknown stores give 0.
 
-def slice_in_range(start: Column, end: Column) -> Column:
-    """A day slice lies in [start 00:00, end 00:00] (reversed ranges match nothing)."""
-    return (F.col("day") >= start) & ((F.col("day") < end) | ((F.col("day") == end) & F.col("at_midnight")))
+    The ledger is folded to one row per store and day with the day's totals
+    and their midnight part.  Each range contributes three marker rows (on
+    start - 1, end - 1 and end) that carry no amount; one running sum per
+    store over days and markers then reads C(d), the total through day d, and
+    CM(d), its midnight part, at each marker:
+
+        total = C(end - 1) + (CM(end) - CM(end - 1)) - C(start - 1)
+
+    A store's window holds its days of history plus three rows per range, so
+    the cost is linear in days plus requests.
+    """
+    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
+    day = to_day("ts")
+    midnight = F.col("ts") == day.cast("timestamp_ntz")
+    daily = rows.groupBy("store", day.alias("day")).agg(
+        *[F.sum(m).alias(f"_v_{m}") for m in metrics],
+        *[F.sum(F.when(midnight, F.col(m))).alias(f"_c_{m}") for m in metrics],
+    ).select(
+        "store", "day", F.lit(0).alias("_ord"), F.lit(None).cast("string").alias("_kind"),
+        F.lit(None).cast(ranges.schema["key"].dataType).alias("key"),
+        *[f"_v_{m}" for m in metrics], *[f"_c_{m}" for m in metrics],
+    )
+    forward = ranges.where(F.col("start") <= F.col("end"))
+    markers = forward.select(
+        "key", "store",
+        F.inline(F.array(
+            F.struct(F.lit("before_start").alias("_kind"), F.date_sub("start", 1).alias("day")),
+            F.struct(F.lit("before_end").alias("_kind"), F.date_sub("end", 1).alias("day")),
+            F.struct(F.lit("end").alias("_kind"), F.col("end").alias("day")),
+        )),
+    ).select(
+        "store", "day", F.lit(1).alias("_ord"), "_kind", "key",
+        *[F.lit(None).cast(TOTAL).alias(f"_v_{m}") for m in metrics],
+        *[F.lit(None).cast(TOTAL).alias(f"_c_{m}") for m in metrics],
+    )
+    w = Window.partitionBy("store").orderBy("day", "_ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = daily.unionByName(markers).select(
+        "key", "_kind",
+        *[F.coalesce(F.sum(f"_v_{m}").over(w), F.lit(0)).alias(f"_C_{m}") for m in metrics],
+        *[F.coalesce(F.sum(f"_c_{m}").over(w), F.lit(0)).alias(f"_M_{m}") for m in metrics],
+    ).where(F.col("_kind").isNotNull())
+
+    def at(kind, col):
+        return F.sum(F.when(F.col("_kind") == kind, F.col(col)))
+
+    sums = swept.groupBy("key").agg(*[
+        (at("before_end", f"_C_{m}") + at("end", f"_M_{m}") - at("before_end", f"_M_{m}") - at("before_start", f"_C_{m}"))
+        .alias(m)
+        for m in metrics
+    ])
+    out = ranges.select("key").join(sums, "key", "left")
+    return out.select("key", *[zero_if_null(F.col(m)).alias(m) for m in metrics])
 
 
 def _long(df: DataFrame, keys, metrics, value_cols) -> DataFrame:
@@ -55,15 +108,26 @@ def compare_periods(ledger: DataFrame, requests: DataFrame, metrics=PERIOD_METRI
         F.col("p1_start").isNotNull() & F.col("p1_end").isNotNull()
         & F.col("p2_start").isNotNull() & F.col("p2_end").isNotNull()
     ).select("request_id", "store", "p1_start", "p1_end", "p2_start", "p2_end")
-    slices = day_slices(ledger, metrics)
-    in_p1 = slice_in_range(F.col("p1_start"), F.col("p1_end"))
-    in_p2 = slice_in_range(F.col("p2_start"), F.col("p2_end"))
-    joined = req.join(slices.withColumnRenamed("store", "_s"), (F.col("store") == F.col("_s")) & (in_p1 | in_p2), "left")
-    aggs = []
-    for m in metrics:
-        aggs.append(zero_if_null(F.sum(F.when(in_p1, F.col(m)))).alias(f"{m}__p1_total"))
-        aggs.append(zero_if_null(F.sum(F.when(in_p2, F.col(m)))).alias(f"{m}__p2_total"))
-    totals = joined.groupBy("request_id", "store").agg(*aggs)
+    ranges = req.select(
+        "store", F.inline(F.array(
+            F.struct(F.struct("request_id", F.lit(1).alias("period")).alias("key"),
+                     F.col("p1_start").alias("start"), F.col("p1_end").alias("end")),
+            F.struct(F.struct("request_id", F.lit(2).alias("period")).alias("key"),
+                     F.col("p2_start").alias("start"), F.col("p2_end").alias("end")),
+        )),
+    )
+    sums = range_totals(ledger, ranges, metrics)
+    totals = req.select("request_id", "store").join(
+        sums.select(F.col("key.request_id").alias("request_id"), F.col("key.period").alias("_p"), *metrics)
+        .groupBy("request_id").agg(*[
+            agg for m in metrics for agg in (
+                F.max(F.when(F.col("_p") == 1, F.col(m))).alias(f"{m}__p1_total"),
+                F.max(F.when(F.col("_p") == 2, F.col(m))).alias(f"{m}__p2_total"),
+            )
+        ]),
+        "request_id",
+        "left",
+    )
     long = _long(totals, ["request_id", "store"], metrics, ["p1_total", "p2_total"])
     diff = period_delta(F.col("p1_total"), F.col("p2_total"))
     return long.select(
@@ -82,12 +146,15 @@ def compare_stores(ledger: DataFrame, selections: DataFrame, metrics=STORE_METRI
     filling several slots gets the same totals in each.
     """
     sel = selections.select("selection_id", "slot", "store", "range_start", "range_end").distinct()
-    slices = day_slices(ledger, metrics).withColumnRenamed("store", "_s")
-    in_range = slice_in_range(F.col("range_start"), F.col("range_end"))
-    joined = sel.join(slices, (F.col("store") == F.col("_s")) & in_range, "left")
-    totals = joined.groupBy("selection_id", "slot", "store").agg(
-        *[zero_if_null(F.sum(m)).alias(f"{m}__total") for m in metrics]
+    ranges = sel.select(
+        F.struct("selection_id", "slot").alias("key"), "store",
+        F.col("range_start").alias("start"), F.col("range_end").alias("end"),
+    )
+    sums = range_totals(ledger, ranges, metrics).select(
+        F.col("key.selection_id").alias("selection_id"), F.col("key.slot").alias("slot"),
+        *[F.col(m).alias(f"{m}__total") for m in metrics],
     )
+    totals = sel.select("selection_id", "slot", "store").join(sums, ["selection_id", "slot"], "left")
     return _long(totals, ["selection_id", "slot", "store"], metrics, ["total"])
 
 
@@ -118,4 +185,4 @@ def compare_years_all_stores(
     )
 
 
-__all__ = ["day_slices", "compare_periods", "compare_stores", "compare_years_all_stores", "TOTAL"]
+__all__ = ["range_totals", "compare_periods", "compare_stores", "compare_years_all_stores"]
