@@ -8,7 +8,7 @@ range or cross joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_weekday
@@ -81,7 +81,7 @@ def impute_gap_takings(gaps: DataFrame, ledger: DataFrame, rules: DataFrame, wee
     )
 
 
-def _median(sorted_values: F.Column) -> F.Column:
+def _median(sorted_values: Column) -> Column:
     """Median of a sorted, non-empty array (mean of the two middle values when even)."""
     n = F.size(sorted_values)
     lo = F.try_element_at(sorted_values, F.greatest(((n + 1) / 2).cast("int"), F.lit(1)))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import in_closed_range, to_day
 from tillbook.schema import PERIOD_METRICS
 
 
-def _date(value) -> F.Column:
+def _date(value) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value).cast("date")

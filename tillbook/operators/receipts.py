@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, to_day
@@ -12,7 +12,7 @@ from tillbook.schema import TOTAL
 RECEIPTS_KEY = "Scontrini"
 
 
-def extra_value(key: str) -> F.Column:
+def extra_value(key: str) -> Column:
     """Value of the first ``extras`` entry with this key, or null."""
     hits = F.filter("extras", lambda e: e["key"] == F.lit(key))
     return F.try_element_at(hits, F.lit(1))["value"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.formatting import (
@@ -25,15 +25,15 @@ PERIOD_REPORT_TITLE = "Confronto tra Periodi - "
 EXPORT_TIME_LABEL = "Data esportazione: "
 
 
-def _header_map(metrics) -> F.Column:
+def _header_map(metrics) -> Column:
     return F.create_map(*[x for m in metrics for x in (F.lit(m), F.lit(METRIC_HEADERS[m]))])
 
 
-def _line(line_no: F.Column, text: F.Column) -> F.Column:
+def _line(line_no: Column, text: Column) -> Column:
     return F.struct(line_no.cast("int").alias("line_no"), text.alias("text"))
 
 
-def _as_of(as_of) -> F.Column:
+def _as_of(as_of) -> Column:
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     return F.lit(as_of).cast("timestamp_ntz")
