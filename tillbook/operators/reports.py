@@ -34,9 +34,10 @@ def _line(line_no: Column, text: Column) -> Column:
 
 
 def _as_of(as_of) -> Column:
+    """The export time as a naive timestamp, built from text so no time zone applies."""
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def store_report(comparison: DataFrame, selections: DataFrame, as_of=DEFAULT_AS_OF, metrics=STORE_METRICS) -> DataFrame:
