@@ -304,7 +304,6 @@ SELECT store, metric, CAST(position AS INTEGER) AS position, p1_total, p2_total,
        CASE WHEN p2_total - p1_total >= 0 THEN 'green' ELSE 'red' END AS trend
 FROM t""")
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession", "LEDGER_COLUMNS"}]
 
 
 HOLIDAY_TAKINGS_SQL = with_ledger(f"""
