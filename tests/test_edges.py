@@ -141,3 +141,21 @@ def test_periods_overlap_reverse_and_unknown_store(spark):
     assert got[(3, "sales")] == (D("0.00"), D("0.00"), 0.0, "green")
     assert not any(k[0] == 4 for k in got)
     assert len(got) == 15
+
+
+def test_day_first_parsing_and_batch_union(spark):
+    from tillbook.functions.dates import parse_day_text
+    from tillbook.operators.audit import gap_records
+    from tillbook.operators.ingest import union_batches
+
+    df = spark.createDataFrame([("03/04/2024",), ("31/02/2024",), ("13/04/2024 08:00:00",)], "t string")
+    got = df.select(parse_day_text("t").alias("m"), parse_day_text("t", day_first=True).alias("d")).collect()
+    assert got[0]["m"] == dt.datetime(2024, 3, 4) and got[0]["d"] == dt.datetime(2024, 4, 3)
+    assert got[1]["m"] is None and got[1]["d"] is None
+    assert got[2]["m"] is None and got[2]["d"] == dt.datetime(2024, 4, 13, 8, 0)
+    a = spark.createDataFrame([("x", 1)], "store string, n int")
+    b = spark.createDataFrame([(2, "y", "z")], "n int, store string, extra string")
+    rows = sorted(tuple(r) for r in union_batches(a, b).collect())
+    assert rows == [("x", 1, None), ("y", 2, "z")]
+    gaps = spark.createDataFrame([("S", dt.date(2024, 1, 1))], "store string, day date")
+    assert [tuple(r) for r in gap_records(gaps).collect()] == [("S", dt.date(2024, 1, 1), "")]

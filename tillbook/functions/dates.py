@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Accepted layouts of the date cell: ISO yyyy-MM-dd, or month-first MM/dd/yyyy,
 # each optionally followed by a time of day HH:mm:ss.
 ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# The slash layout; which of its first two fields is the month is a parameter.
 MONTH_FIRST_LAYOUT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
@@ -20,19 +21,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_day_text(text: Column | str) -> Column:
+def parse_day_text(text: Column | str, day_first: bool = False) -> Column:
     """Naive timestamp of a date cell, or null when blank or unparsable.
 
     The layout is recognised by its shape first, so a value is parsed at most
-    once; month-first values are rewritten to ISO order, and the
-    string-to-timestamp cast then validates the calendar (31/02/2024,
-    2024-13-01 or 24:00:00 give null).  Everything stays in generated code:
-    no date formatter is tried and rejected per value.
+    once; slash dates are rewritten to ISO order (month first by default,
+    dd/MM/yyyy with ``day_first``), and the string-to-timestamp cast then
+    validates the calendar (31/02/2024, 2024-13-01 or 24:00:00 give null).
+    Everything stays in generated code: no date formatter is tried and
+    rejected per value.
     """
     trimmed = F.trim(_col(text))
+    order = "$3-$2-$1$4" if day_first else "$3-$1-$2$4"
     iso = (
         F.when(trimmed.rlike(ISO_LAYOUT), trimmed)
-        .when(trimmed.rlike(MONTH_FIRST_LAYOUT), F.regexp_replace(trimmed, MONTH_FIRST_LAYOUT, "$3-$1-$2$4"))
+        .when(trimmed.rlike(MONTH_FIRST_LAYOUT), F.regexp_replace(trimmed, MONTH_FIRST_LAYOUT, order))
     )
     return iso.try_cast("timestamp_ntz")
 
@@ -43,9 +46,9 @@ def is_blank(text: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def is_bad_day_text(text: Column | str) -> Column:
+def is_bad_day_text(text: Column | str, day_first: bool = False) -> Column:
     """True when the cell holds text that is not a date in any accepted layout."""
-    return ~is_blank(text) & parse_day_text(text).isNull()
+    return ~is_blank(text) & parse_day_text(text, day_first).isNull()
 
 
 def to_day(ts: Column | str) -> Column:

@@ -55,6 +55,11 @@ def gaps(ledger: DataFrame, stores: DataFrame) -> DataFrame:
     return missing_days(expected_days(audit_spans(ledger, stores, reported)), reported)
 
 
+def gap_records(gap_days: DataFrame) -> DataFrame:
+    """Gaps shaped as (store, day, note) with an empty note, ready to save or edit."""
+    return gap_days.select("store", "day", F.lit("").alias("note"))
+
+
 def attach_notes(gap_days: DataFrame, notes: DataFrame) -> DataFrame:
     """Every gap with its matching saved notes; '' when none is saved or the note is null."""
     n = notes.select(F.col("store").alias("_ns"), F.col("day").alias("_nd"), F.col("note"))

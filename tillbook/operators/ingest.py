@@ -48,6 +48,14 @@ def has_required_headers():
     return out
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Union of row batches by column name; a column absent from a batch is null there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def scan_workbooks(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows of every delivered ``.xlsx`` file that opened and has the detail sheet.
 
