@@ -79,6 +79,10 @@ def test_stream_equals_batch_after_restart_and_failure(spark, feed):
     with pytest.raises(Exception):
         stream.run(spark, landing, max_files_per_trigger=1)
     stream.run(spark, landing, max_files_per_trigger=1)
+    before = spark_rows(ts.read_ledger(spark, state, t.stores))
+    cutoff = ts.compact(spark, state)
+    assert cutoff is not None and ts.compact(spark, state) == cutoff
+    assert spark_rows(ts.read_ledger(spark, state, t.stores)) == before
     _land(spark, records, landing, {6, 7})
     stream.run(spark, landing, max_files_per_trigger=1)
     stream.run(spark, landing, max_files_per_trigger=1)
