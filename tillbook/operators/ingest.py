@@ -80,7 +80,11 @@ def bad_date_summary(takings: DataFrame) -> DataFrame:
     )
 
 
-def _rejection(deliveries: DataFrame, bad: DataFrame) -> DataFrame:
+def rejection_verdicts(deliveries: DataFrame, bad: DataFrame) -> DataFrame:
+    """Every delivery with its rejection reason and detail (both null when it is accepted).
+
+    ``bad`` is ``bad_date_summary`` of the delivery's rows.
+    """
     d = deliveries.join(bad, "delivery_id", "left")
     missing = [F.when(~F.coalesce(F.array_contains("headers", h), F.lit(False)), F.lit(h)) for h in REQUIRED_HEADERS]
     reason = (
@@ -114,7 +118,7 @@ def quarantine_files(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     bad_date.  Blank date cells reject nothing.
     """
     workbooks = deliveries.where(is_workbook())
-    return _rejection(workbooks, bad_date_summary(takings)).where(F.col("reason").isNotNull())
+    return rejection_verdicts(workbooks, bad_date_summary(takings)).where(F.col("reason").isNotNull())
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def replace_by_file(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
 def accepted_deliveries(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Current deliveries that pass every whole-file check."""
     current = current_deliveries(deliveries)
-    return _rejection(current, bad_date_summary(takings)).where(F.col("reason").isNull()).select("delivery_id", "source_file", "version")
+    return rejection_verdicts(current, bad_date_summary(takings)).where(F.col("reason").isNull()).select("delivery_id", "source_file", "version")
 
 
 def type_rows(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
