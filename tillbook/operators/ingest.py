@@ -145,7 +145,8 @@ def replace_by_file(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
 def accepted_deliveries(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Current deliveries that pass every whole-file check."""
     current = current_deliveries(deliveries)
-    return rejection_verdicts(current, bad_date_summary(takings)).where(F.col("reason").isNull()).select("delivery_id", "source_file", "version")
+    verdicts = rejection_verdicts(current, bad_date_summary(takings))
+    return verdicts.where(F.col("reason").isNull()).select("delivery_id", "source_file", "version")
 
 
 def type_rows(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
