@@ -57,13 +57,16 @@ def forecast_sales(ledger: DataFrame, horizon_days: int = 28, history_weeks: int
     )
 
 
-def impute_gap_takings(gaps: DataFrame, ledger: DataFrame, rules: DataFrame, weeks: int = 4) -> DataFrame:
+def impute_gap_takings(
+    gaps: DataFrame, ledger: DataFrame, rules: DataFrame, weeks: int = 4, calendar: DataFrame | None = None
+) -> DataFrame:
     """Estimated takings of each missing day: the mean of the same weekday up to ``weeks`` weeks either side.
 
     Candidate neighbours are the 2 x ``weeks`` dates at multiples of seven
     days, joined on equality with the daily totals; gaps without any reported
     neighbour get null estimates.  The holiday name is kept, since a closure
-    on a holiday is usually expected.
+    on a holiday is usually expected; pass ``calendar`` (holidays covering the
+    gap days) to avoid looking the days up from the estimates.
     """
     daily = daily_totals(ledger)
     offsets = [7 * k for k in range(-weeks, weeks + 1) if k != 0]
@@ -76,7 +79,7 @@ def impute_gap_takings(gaps: DataFrame, ledger: DataFrame, rules: DataFrame, wee
         F.count("_nd").alias("neighbours"),
         *[F.round(F.avg(F.col(m).cast("double")), 2).alias(f"est_{m}") for m in PERIOD_METRICS],
     )
-    return tag_holidays(est, rules).select(
+    return tag_holidays(est, rules, calendar=calendar).select(
         "store", "day", "holiday", "neighbours", *[f"est_{m}" for m in PERIOD_METRICS]
     )
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import approx, audit, forecasting, receipts
+from tillbook.operators.holidays import calendar_between
+from tillbook.operators.ledger_views import reported_days
 from tillbook.plans.common import ledger
 from tillbook.plans.oracle_sql import with_ledger
 from tillbook.sources.tables import tables
@@ -48,7 +51,12 @@ def impute_gap_takings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated takings of every missing store day."""
     t = tables(spark, tables_dir)
     lg = ledger(spark, tables_dir)
-    return forecasting.impute_gap_takings(audit.gaps(lg, t.stores), lg, t.holiday_rules)
+    reported = reported_days(lg)
+    spans = audit.audit_spans(lg, t.stores, reported)
+    gaps = audit.missing_days(audit.expected_days(spans), reported)
+    bounds = spans.agg(F.min("opened_on").alias("lo"), F.max("last_day").alias("hi"))
+    calendar = calendar_between(t.holiday_rules, bounds)
+    return forecasting.impute_gap_takings(gaps, lg, t.holiday_rules, calendar=calendar)
 
 
 def anomalous_takings_days(spark: SparkSession, tables_dir: str) -> DataFrame:
