@@ -159,3 +159,18 @@ def test_day_first_parsing_and_batch_union(spark):
     assert rows == [("x", 1, None), ("y", 2, "z")]
     gaps = spark.createDataFrame([("S", dt.date(2024, 1, 1))], "store string, day date")
     assert [tuple(r) for r in gap_records(gaps).collect()] == [("S", dt.date(2024, 1, 1), "")]
+
+
+def test_default_stores_repeat_the_first_when_too_few(spark):
+    from tillbook.operators.ledger_views import default_stores, list_stores
+
+    rows = spark.createDataFrame(
+        [("b.xlsx", 2, "B"), ("a.xlsx", 5, "A"), ("a.xlsx", 9, None), ("b.xlsx", 3, "A")],
+        "source_file string, row_no long, store string",
+    )
+    order = [r["store"] for r in list_stores(rows).orderBy("position").collect()]
+    assert order == ["A", None, "B"]
+    slots = [tuple(r) for r in default_stores(list_stores(rows), 3).orderBy("slot").collect()]
+    assert slots == [(1, "A"), (2, "B"), (3, "A")]
+    empty = spark.createDataFrame([], "source_file string, row_no long, store string")
+    assert default_stores(list_stores(empty), 3).count() == 0
