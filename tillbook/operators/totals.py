@@ -9,8 +9,6 @@ never by its number of ledger rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,6 +142,3 @@ def month_over_month(ledger: DataFrame) -> DataFrame:
         F.when(F.col("prev_sales").isNull(), F.lit(None).cast("string")).otherwise(trend_flag(diff)).alias("trend"),
     )
 
-
-def as_date(value) -> dt.date:
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value
