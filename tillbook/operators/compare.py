@@ -1,17 +1,15 @@
 """Store and period comparisons.
 
-Ranges are answered from running totals.  The ledger is folded to one row
-per store and calendar day, with the day's totals and the part of them timed
-exactly at midnight (all a closed range of midnights needs: a row at 10:00
-on the end date is outside).  Over each store's complete calendar, from its
-first to its last reported day, a running sum C(d) gives every range in
-three equality lookups:
-
-    total[start 00:00, end 00:00] = C(end - 1) + midnight(end) - C(start - 1)
-
-so the work is proportional to requests plus days, never requests x days,
-and a store with a third of all rows costs no more than any other.  The
-running-sum window per store is bounded by its days of history.
+Every requested range is a total over [start 00:00, end 00:00] of one store
+(a row at 10:00 on the end date is outside).  ``range_totals`` folds the
+ledger to one row per store and day, adds three marker rows per range, and
+reads running sums at the markers in one sweep per store:
+
+    total = C(end - 1) + midnight part of day end - C(start - 1)
+
+so the work is linear in days plus requests, never requests x days, and a
+store with a third of all rows costs no more than any other: its sweep holds
+its days of history, not its rows.
 """
 
 from __future__ import annotations
