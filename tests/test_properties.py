@@ -88,3 +88,16 @@ def test_repartitioning_changes_no_result(spark, file_rows):
     t, d, s = _tables(spark, file_rows)
     base = spark_rows(ingest.build_ledger(t, d, s))
     assert spark_rows(ingest.build_ledger(t.repartition(7), d.repartition(3), s)) == base
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=50, max_size=200))
+def test_italian_formats_match_python_formatting(spark, values):
+    from tillbook.functions.formatting import italian_amount, italian_percent
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select("x", italian_amount("x").alias("a"), italian_percent("x").alias("p")).collect()
+    for r in got:
+        plain = format(r["x"], ",.2f")
+        assert r["a"] == plain.replace(",", "_").replace(".", ",").replace("_", ".")
+        assert r["p"] == format(r["x"], ".2f").replace(".", ",")
