@@ -134,11 +134,12 @@ def shared_row_links(rows: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """(vertex, component) with component = smallest vertex id reachable, by min-label propagation.
 
-    Each round is two aggregates and a join over the edge list; labels are
+    Each round spreads labels along edges and then lets every vertex take its
+    label's label (pointer jumping), so the number of rounds grows with the
+    logarithm of the graph diameter.  Each round is an aggregate and two joins; labels are
     checkpointed to the shared checkpoint folder every round so lineage stays
-    short and a lost executor recomputes one round at most.  Rounds are
-    bounded by the graph diameter; the loop on the driver only reads one count
-    per round.
+    short and a lost executor recomputes one round at most; the loop on the
+    driver only reads one count per round.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -148,7 +149,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         cand = both.join(labels.withColumnRenamed("vertex", "u"), "u").select(F.col("v").alias("vertex"), "label")
-        new = labels.unionByName(cand).groupBy("vertex").agg(F.min("label").alias("label")).checkpoint()
+        spread = labels.unionByName(cand).groupBy("vertex").agg(F.min("label").alias("label"))
+        # Pointer jumping: a vertex also takes its label's label, which halves
+        # the remaining distance each round.
+        hop = spread.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll"))
+        new = spread.join(hop, F.col("label") == F.col("_lv"), "left").select(
+            "vertex", F.least("label", F.coalesce("_ll", "label")).alias("label")
+        ).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex").where(F.col("label") < F.col("_old")).count()
         labels = new
         if changed == 0:
