@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_passages
+from tillbook.llm.embedding_dedup import link_vectors
+from tillbook.llm.license_scan import scan_licenses
 from tillbook.llm.line_dedup import remove_repeated_lines
 from tillbook.llm.quality import score_quality
 from tillbook.llm.simhash_dedup import near_duplicates
 from tillbook.llm.source_mixing import mix_sources
 from tillbook.llm.substring_dedup import remove_repeats
+from tillbook.llm.toxicity import score_toxicity
+from tillbook.llm.url_filter import judge_urls
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -58,3 +62,36 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "near_item_ids",
     )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents never lends its labels to training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, tables, "labels").where(~held_out)
+    scores = score_toxicity(_table(spark, tables, "documents"), labels, least=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst")
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.95."""
+    return link_vectors(_table(spark, tables, "embeddings"), cosine=0.95)
+
+
+#: Editors' rules: verdict, host, start of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by its URL, by rule where one fits and by learned combinations elsewhere."""
+    return judge_urls(_table(spark, tables, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """License notices in every document, with the share of each notice that was found."""
+    return scan_licenses(_table(spark, tables, "documents"), least=0.8)
