@@ -178,8 +178,10 @@ def train(texts: list[set[str]], toxic: np.ndarray) -> ToxicityModel:
         odds = float(np.log((len(bad) + 1) / (len(clean) + 1)))
         return ToxicityModel(["^"], np.zeros(2), 0.0, Logistic(np.zeros(1), np.ones(1), np.zeros(1), odds, odds))
     pooled, worst = pooled_likeness(texts, landmarks, {})
-    # the telling word of a toxic document is toxic as a sentence of its own, also with a letter put in
+    # a word that only toxic documents use, and often, is toxic as a sentence of its own, also with a letter put in
+    often, usual = (Counter(token for tokens in side for token in tokens) for side in (bad, clean))
     words = sorted(f"^{word}" for word, y in zip(worst, toxic, strict=True) if y and word)
+    words = [word for word in words if often[word] >= max(3, 0.05 * len(bad)) and not usual[word]]
     gapped = [word[: len(word) // 2 + 1] + "x" + word[len(word) // 2 + 1 :] for word in words[::4]]
     alone, _ = pooled_likeness([{word} for word in words + gapped], landmarks, {})
     plane, bias = support_vectors(np.concatenate([pooled, alone]), np.append(toxic, np.ones(len(alone), bool)))
