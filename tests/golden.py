@@ -1,6 +1,6 @@
 """A small hand-worked set of delivered tables, written as Parquet to a scratch folder.
 
-Store names, codes, amounts and notes are made up for the tests.
+Amounts and notes are made up for the tests; store names, codes and opening dates come from `FIXTURES.md`.
 """
 
 from __future__ import annotations

@@ -1,6 +1,9 @@
 """Edge cases of loading, labelling, formats and redeliveries."""
 
 import datetime as dt
+from tillbook.functions.dates import is_bad_day_text, is_blank, parse_day_text
+from tillbook.operators.receipts import average_ticket
+from tillbook.schema import LEDGER_SCHEMA
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -174,3 +177,20 @@ def test_default_stores_repeat_the_first_when_too_few(spark):
     assert slots == [(1, "A"), (2, "B"), (3, "A")]
     empty = spark.createDataFrame([], "source_file string, row_no long, store string")
     assert default_stores(list_stores(empty), 3).count() == 0
+
+
+def test_any_white_space_around_dates(spark):
+    cells = ["\t", "\u00a0", "2024-01-01\t", "\u2003 01/02/2024\n", "2024-01-01 x"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    got = [tuple(r) for r in df.orderBy("i").select(is_blank("c"), is_bad_day_text("c"), parse_day_text("c")).collect()]
+    assert got == [
+        (True, False, None), (True, False, None),
+        (False, False, dt.datetime(2024, 1, 1)), (False, False, dt.datetime(2024, 1, 2)), (False, True, None),
+    ]
+
+
+def test_receipt_count_that_fits_no_number_is_ignored(spark):
+    row = ("A", dt.datetime(2024, 1, 1), D("10.00"), None, None, None, None)
+    rows = [(*row, [("Scontrini", "12345678901234567890")]), (*row, [("Scontrini", "4")])]
+    got = average_ticket(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
+    assert [(r["receipts"], r["avg_ticket"]) for r in got] == [(4, 2.5)]

@@ -8,7 +8,8 @@ from decimal import Decimal as D
 import pytest
 
 from tillbook.operators import approx, forecasting
-from tillbook.operators.deliveries import connected_components, overlapping_file_groups
+from tillbook.operators.components import connected_components
+from tillbook.operators.deliveries import overlapping_file_groups
 from tillbook.schema import LEDGER_SCHEMA
 
 DAY0 = dt.date(2024, 1, 1)
@@ -37,15 +38,14 @@ def skewed(spark):
     return rows
 
 
-def test_distinct_days_within_five_percent(spark, skewed):
+def test_distinct_days_are_exact(spark, skewed):
     exact = defaultdict(set)
     for s, ts, _ in skewed:
         if s is not None and ts is not None:
             exact[s].add(ts.date())
     got = {r["store"]: r["days_estimate"] for r in approx.approx_distinct_store_days(_ledger(spark, skewed)).collect()}
     assert set(got) == set(exact)
-    for s, days in exact.items():
-        assert abs(got[s] - len(days)) <= 0.05 * len(days)
+    assert got == {s: len(days) for s, days in exact.items()}
 
 
 def test_quantiles_rank_bounds(spark, skewed):
@@ -98,11 +98,18 @@ def test_connected_components_match_union_find(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(200), rng.randrange(200)) for _ in range(150)] + [(i, i + 1) for i in range(300, 340)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r["vertex"]: r["component"] for r in connected_components(df).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     want = _components(edges)
     assert got == {v: min(c for u, c in want.items() if want[u] == want[v]) for v in want}
 
 
+def test_long_chain_in_bad_order_is_one_component(spark):
+    order = [1, *range(400, 1, -1)]
+    df = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    got = connected_components(df).collect()
+    assert len(got) == 400 and {r["component"] for r in got} == {1}
+
+
 def test_overlapping_files(spark):
     # Three files share rows pairwise (a-b, b-c), d shares nothing; e repeats a row of its own.
     def row(delivery, name, day, sales, store="S"):
@@ -134,7 +141,7 @@ def test_forecast_is_weekday_mean_of_recent_weeks(spark):
     assert len(got) == 14
     for r in got:
         same = [v for d, v in recent if d.isoweekday() == r["day"].isoweekday()]
-        want = sum(same) / len(same) if same else sum(v for _, v in recent) / len(recent)
+        want = sum(same) / len(same) if same else 0
         assert r["forecast_sales"] == pytest.approx(want, abs=0.0051)
         assert (r["day"] - last).days == r["days_ahead"]
 
@@ -165,3 +172,17 @@ def test_anomalies_flag_the_outlier_only(spark):
     series = [(s, d, 5000 if d == outlier else v) for s, d, v in series]
     got = forecasting.anomalous_days(_daily_ledger(spark, series)).collect()
     assert [(r["day"], r["direction"]) for r in got] == [(outlier, "high")]
+
+
+def test_anomalies_judge_a_store_that_always_takes_the_same(spark):
+    outlier = DAY0 + dt.timedelta(days=100)
+    series = [("A", d, 99999 if d == outlier else 100) for d in (DAY0 + dt.timedelta(days=i) for i in range(400))]
+    got = forecasting.anomalous_days(_daily_ledger(spark, series)).collect()
+    assert [(r["day"], r["direction"]) for r in got] == [(outlier, "high")]
+
+
+def test_forecast_marks_silent_stores_and_starts_after_the_last_day_of_all(spark):
+    series = [("open", DAY0 + dt.timedelta(days=i), 100) for i in range(100)] + [("gone", DAY0, 50)]
+    got = forecasting.forecast_sales(_daily_ledger(spark, series), horizon_days=7).collect()
+    assert {r["day"] for r in got} == {DAY0 + dt.timedelta(days=100 + i) for i in range(7)}
+    assert {(r["store"], r["forecast_sales"], r["method"]) for r in got} == {("open", 100.0, "weekday_mean"), ("gone", 0.0, "silent_store")}

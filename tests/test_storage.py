@@ -57,3 +57,12 @@ def test_export_keeps_empty_cells_and_spaces(spark):
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert '"data","negozio","vendite","resi","gift_card","shopper","totali_generali"' in text
     assert '"",""2254""' not in text and '""," 2254","","","","",""' in text
+
+
+def test_notes_are_saved_after_an_interrupted_save(spark, tmp_path):
+    root = str(tmp_path / "notes")
+    saved = spark.createDataFrame([("A", dt.date(2024, 1, 1), "first")], "store string, day date, note string")
+    saved.write.parquet(f"{root}/data/1-interrupted")  # written, but never committed
+    assert read_notes(spark, root, first=saved.limit(0)).count() == 0
+    assert save_notes(saved, root) == 1
+    assert [r["note"] for r in read_notes(spark, root).collect()] == ["first"]

@@ -1,11 +1,13 @@
 """Reading delivered spreadsheet files: decoding, rejection and the ledger built from them.
 
-Store names, amounts and file contents are made up for the test.
+Amounts and file contents are made up for the test; the sheet, its headers and the store label are real.
 """
 
 import datetime as dt
 import os
+import re
 import tempfile
+import zipfile
 from decimal import Decimal as D
 
 import pytest
@@ -80,3 +82,32 @@ def test_ledger_from_files(spark, folder):
     ]
     reasons = {r["source_file"]: r["reason"] for r in ingest.quarantine_files(takings, deliveries).collect()}
     assert reasons == {"c.xlsx": "bad_date", "d.xlsx": "missing_sheet", "broken.xlsx": "decode_error"}
+
+
+def _repacked(path: str, change) -> None:
+    """Write a workbook again with one part of its archive changed."""
+    with zipfile.ZipFile(path) as old:
+        parts = {name: old.read(name) for name in old.namelist()}
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as new:
+        for name, data in parts.items():
+            new.writestr(name, change(data) if "worksheets" in name else data)
+
+
+def test_odd_files_do_not_stop_the_good_one(spark, tmp_path):
+    row = ["2024-01-01", 2254, 1, 0, 0, 0, 1]
+    for name in ("good", "no_positions", "damaged", "text"):
+        write_xlsx(str(tmp_path / f"{name}.xlsx"), {SHEET: [HEAD, *[row[:2] + [i] + row[3:] for i in range(1, 40)]]})
+    write_xlsx(str(tmp_path / "text.xlsx"), {SHEET: [HEAD, row, [row[0], 2254, "n.d.", 0, 0, 0, 1]]})
+    _repacked(str(tmp_path / "no_positions.xlsx"), lambda xml: re.sub(rb' r="[A-Z]*[0-9]+"', b"", xml))
+    # deliberately damaged: made up for the test
+    _repacked(str(tmp_path / "damaged.xlsx"), lambda xml: xml)
+    raw = bytearray((tmp_path / "damaged.xlsx").read_bytes())
+    middle = raw.index(b"worksheets/sheet") + 60
+    raw[middle : middle + 40] = bytes(40)
+    (tmp_path / "damaged.xlsx").write_bytes(bytes(raw))
+    takings, deliveries = read_workbooks(spark, str(tmp_path))
+    errors = {r["source_file"]: r["decode_error"] for r in deliveries.collect()}
+    assert errors["good.xlsx"] is None and errors["no_positions.xlsx"] is None
+    assert errors["damaged.xlsx"] and errors["text.xlsx"] == "row 3: 'n.d.' is not an amount"
+    rows = {(r["source_file"], r["row_no"]): r["sales"] for r in takings.collect()}
+    assert all(rows["good.xlsx", n] == rows["no_positions.xlsx", n] == n - 1 for n in range(2, 41))

@@ -17,6 +17,14 @@ ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 MONTH_FIRST_LAYOUT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
+# White space that people and spreadsheets leave around a value: ASCII, no-break and typographic spaces.
+WHITE_SPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+
+
+def _trimmed(text: Column | str) -> Column:
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -31,7 +39,7 @@ def parse_day_text(text: Column | str, day_first: bool = False) -> Column:
     Everything stays in generated code: no date formatter is tried and
     rejected per value.
     """
-    trimmed = F.trim(_col(text))
+    trimmed = _trimmed(text)
     order = "$3-$2-$1$4" if day_first else "$3-$1-$2$4"
     iso = (
         F.when(trimmed.rlike(ISO_LAYOUT), trimmed)
@@ -42,8 +50,7 @@ def parse_day_text(text: Column | str, day_first: bool = False) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True when the cell is null or only white space."""
-    c = _col(text)
-    return c.isNull() | (F.trim(c) == "")
+    return _col(text).isNull() | (_trimmed(text) == "")
 
 
 def is_bad_day_text(text: Column | str, day_first: bool = False) -> Column:

@@ -1,8 +1,7 @@
-"""Cheap estimates for very large ledgers: distinct days, quantiles and heavy hitters.
+"""Cheap summaries of very large ledgers: distinct days, quantiles and heavy hitters.
 
-All three are mergeable sketches or partial aggregates (HyperLogLog++, the
-Greenwald-Khanna style quantile summary of ``percentile_approx``, partial
-counts), so a store holding a third of all rows is summarised on the map side
+All three are partial aggregates (counts, and the Greenwald-Khanna style
+quantile summary of ``percentile_approx``), so a store holding a third of all rows is summarised on the map side
 and never gathered in one task.
 """
 
@@ -11,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import to_day
+from tillbook.operators.ledger_views import reported_days
 from tillbook.operators.totals import daily_totals
 
 
-def approx_distinct_store_days(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reported days per store (HyperLogLog++, relative standard deviation ``rsd``)."""
-    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
-    return rows.groupBy("store").agg(
-        F.approx_count_distinct(to_day("ts"), rsd).cast("double").alias("days_estimate")
-    )
+def approx_distinct_store_days(ledger: DataFrame) -> DataFrame:
+    """Reported days per store, as a double.
+
+    A store has few distinct days however many rows it sends, so counting them
+    exactly costs less than a sketch and never errs.
+    """
+    return reported_days(ledger).groupBy("store").agg(F.count(F.lit(1)).cast("double").alias("days_estimate"))
 
 
 def approx_daily_sales_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -13,6 +13,8 @@ runs of consecutive gaps are bounded by the store's span in days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,3 +172,15 @@ def weekday_gap_rate(expected: DataFrame, reported: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("expected"), (F.count(F.lit(1)) - F.count("_r")).alias("missing")
     )
     return agg.withColumn("gap_rate", F.col("missing").cast("double") / F.col("expected"))
+
+
+def silence_while_open(ledger: DataFrame, stores: DataFrame, history: DataFrame, as_of: dt.date) -> DataFrame:
+    """Runs of days up to ``as_of`` on which a store was open by its history but reported nothing.
+
+    Columns: store, first_day, last_day, days, ongoing (the run reaches ``as_of``).
+    Overlapping periods count once; a null closing date has no end.
+    """
+    until = F.least(F.coalesce("closed_on", F.lit(as_of)), F.lit(as_of))
+    periods = history.join(stores.select("store_code", "store"), "store_code").select("store", F.col("opened_on").alias("start"), until.alias("until"))
+    days = periods.where("start <= until").select("store", F.explode(F.sequence("start", "until")).alias("day")).distinct()
+    return gap_runs(missing_days(days, reported_days(ledger))).withColumn("ongoing", F.col("last_day") == F.lit(as_of))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, parse_day_text
+from tillbook.operators.components import connected_components
 from tillbook.operators.ingest import is_workbook
-from tillbook.session import checkpoint_dir
 
 # Columns that make two typed rows "the same row" (nulls equal).
 ROW_IDENTITY = ("store", "ts", "sales", "refunds", "gift_card", "shopper", "grand_total", "extras")
@@ -131,44 +131,9 @@ def shared_row_links(rows: DataFrame) -> DataFrame:
     return links.where(F.col("delivery_id") != F.col("anchor")).select("delivery_id", "anchor").distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) with component = smallest vertex id reachable, by min-label propagation.
-
-    Each round spreads labels along edges and then lets every vertex take its
-    label's label (pointer jumping), so the number of rounds grows with the
-    logarithm of the graph diameter.  Each round is an aggregate and two joins; labels are
-    checkpointed to the shared checkpoint folder every round so lineage stays
-    short and a lost executor recomputes one round at most; the loop on the
-    driver only reads one count per round.
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "vertex")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        cand = both.join(labels.withColumnRenamed("vertex", "u"), "u").select(F.col("v").alias("vertex"), "label")
-        spread = labels.unionByName(cand).groupBy("vertex").agg(F.min("label").alias("label"))
-        # Pointer jumping: a vertex also takes its label's label, which halves
-        # the remaining distance each round.
-        hop = spread.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll"))
-        new = spread.join(hop, F.col("label") == F.col("_lv"), "left").select(
-            "vertex", F.least("label", F.coalesce("_ll", "label")).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex").where(F.col("label") < F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def overlapping_file_groups(rows: DataFrame) -> DataFrame:
     """Deliveries linked (transitively) by identical rows: delivery_id, source_file, group_id, files."""
-    links = shared_row_links(rows)
-    comps = connected_components(links, "delivery_id", "anchor")
+    groups = connected_components(shared_row_links(rows)).select(F.col("node").alias("delivery_id"), F.col("component").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("files"))
     names = rows.select("delivery_id", "source_file").distinct()
-    sized = comps.withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("component")))
-    return sized.join(names, sized["vertex"] == names["delivery_id"]).select(
-        "delivery_id", "source_file", F.col("component").alias("group_id"), F.col("files").cast("bigint")
-    )
+    return groups.join(sizes, "group_id").join(names, "delivery_id").select("delivery_id", "source_file", "group_id", "files")

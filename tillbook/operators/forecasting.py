@@ -22,38 +22,30 @@ from tillbook.schema import PERIOD_METRICS
 MAD_SCALE = 1.4826
 MEAN_AD_SCALE = 1.2533
 ANOMALY_THRESHOLD = 3.5
+LEAST_SPREAD = 0.01
 
 
 def forecast_sales(ledger: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Daily sales forecast for the ``horizon_days`` after each store's last reported day.
+    """Daily sales forecast of every store for the ``horizon_days`` after the ledger's last day.
 
-    Seasonal-naive by weekday: the forecast of a day is the mean of that
-    weekday's daily sales over the last ``history_weeks`` weeks of the store's
-    history (calendar window ending on its last day); a weekday without
-    history there falls back to the mean over all days of the window.
+    The forecast of a day is the mean of that weekday over the last
+    ``history_weeks`` weeks of the ledger.  ``method`` says how it came about:
+    ``weekday_mean``; ``closed_weekday`` (0), a weekday on which the store never
+    reported in that time; ``silent_store`` (0), a store without any row in it.
     """
-    daily = daily_totals(ledger).select("store", "day", "sales")
-    last = daily.groupBy("store").agg(F.max("day").alias("last_day"))
-    window_days = 7 * history_weeks
-    recent = daily.join(last, "store").where(F.col("day") > F.date_sub("last_day", window_days))
-    recent = recent.withColumn("weekday", iso_weekday("day"))
-    by_weekday = recent.groupBy("store", "weekday").agg(
-        F.avg(F.col("sales").cast("double")).alias("_wd_mean"), F.count(F.lit(1)).alias("_wd_days")
-    )
-    overall = recent.groupBy("store").agg(
-        F.avg(F.col("sales").cast("double")).alias("_all_mean"), F.count(F.lit(1)).alias("_all_days")
-    )
-    horizon = last.select(
-        "store", "last_day",
-        F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("day"),
-    ).withColumn("weekday", iso_weekday("day"))
-    out = horizon.join(by_weekday, ["store", "weekday"], "left").join(overall, "store", "left")
-    return out.select(
-        "store", "day", "weekday",
-        F.datediff("day", "last_day").cast("int").alias("days_ahead"),
-        F.round(F.coalesce("_wd_mean", "_all_mean"), 2).alias("forecast_sales"),
-        F.coalesce("_wd_days", F.lit(0)).cast("bigint").alias("basis_days"),
-        F.when(F.col("_wd_mean").isNotNull(), F.lit("weekday_mean")).otherwise(F.lit("window_mean")).alias("method"),
+    daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
+    latest = daily.agg(F.max("day")).first()[0]
+    recent = daily.where(F.col("day") > F.date_sub(F.lit(latest), 7 * history_weeks))
+    by_weekday = recent.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.avg("sales").alias("_mean"), F.count(F.lit(1)).alias("_days"))
+    stores = daily.groupBy("store").agg(F.max("day").alias("last_day"))
+    horizon = stores.select("store", "last_day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("days_ahead"))
+    horizon = horizon.withColumn("day", F.date_add(F.lit(latest), F.col("days_ahead"))).withColumn("weekday", iso_weekday("day"))
+    silent = F.col("last_day") <= F.date_sub(F.lit(latest), 7 * history_weeks)
+    return horizon.join(by_weekday, ["store", "weekday"], "left").select(
+        "store", "day", "weekday", "days_ahead",
+        F.round(F.coalesce("_mean", F.lit(0.0)), 2).alias("forecast_sales"),
+        F.coalesce("_days", F.lit(0)).cast("bigint").alias("basis_days"),
+        F.when(silent, "silent_store").when(F.col("_mean").isNull(), "closed_weekday").otherwise("weekday_mean").alias("method"),
     )
 
 
@@ -92,7 +84,7 @@ def _median(sorted_values: Column) -> Column:
     return F.when(n > 0, (lo + hi) / 2)
 
 
-def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8) -> DataFrame:
+def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -> DataFrame:
     """Store days whose sales are unusual for that store, weekday and season.
 
     The baseline of a day is its seasonal neighbourhood: the same store and
@@ -104,8 +96,9 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8) -
     |sales - median| / scale exceeds 3.5, where scale is the larger of
     1.4826 * MAD and 1.2533 * mean absolute deviation from the median: the
     first resists outlying neighbours, the second keeps a dozen neighbours
-    from producing a freak small spread.  Days with fewer than
-    ``min_neighbours`` reported neighbours, or without spread, are not judged.
+    from producing a freak small spread.  It is at least 1 % of the median, so
+    a store that always takes the same is judged too.  With fewer than
+    ``min_neighbours`` neighbours there is nothing to compare a day with.
     """
     daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
     offsets = [y * 364 + 7 * k for y in (-1, 0, 1) for k in range(-weeks, weeks + 1) if (y, k) != (0, 0)]
@@ -123,9 +116,10 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 8) -
         F.try_divide(F.aggregate("_dev", F.lit(0.0), lambda acc, v: acc + v), F.size("_dev")).alias("_meanad"),
         F.size("_vals").alias("neighbours"),
     )
-    scale = F.greatest(F.lit(MAD_SCALE) * F.col("mad"), F.lit(MEAN_AD_SCALE) * F.col("_meanad"))
+    least = F.greatest(F.abs("expected") * LEAST_SPREAD, F.lit(0.01))
+    scale = F.greatest(F.lit(MAD_SCALE) * F.col("mad"), F.lit(MEAN_AD_SCALE) * F.col("_meanad"), least)
     z = F.try_divide(F.col("sales") - F.col("expected"), scale)
-    flagged = scored.where(scale > 0).withColumn("robust_z", z).where(F.abs("robust_z") > ANOMALY_THRESHOLD)
+    flagged = scored.withColumn("robust_z", z).where(F.abs("robust_z") > ANOMALY_THRESHOLD)
     return flagged.select(
         "store", "day", iso_weekday("day").alias("weekday"), "sales",
         F.round("expected", 2).alias("expected"), F.round("mad", 2).alias("mad"), "neighbours",

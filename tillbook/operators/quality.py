@@ -64,9 +64,8 @@ def blank_date_rows(ledger: DataFrame) -> DataFrame:
 
 def first_row_lag(ledger: DataFrame, stores: DataFrame) -> DataFrame:
     """Days from each store's opening to its first reported day (negative when rows come first)."""
-    dated = _with_opening(ledger, stores).where(F.col("ts").isNotNull())
-    first = dated.groupBy("store", "opened_on").agg(F.min(to_day("ts")).alias("first_day"))
-    return first.withColumn("lag_days", F.datediff("first_day", "opened_on").cast("int"))
+    first = ledger.where(F.col("ts").isNotNull()).groupBy("store").agg(F.min(to_day("ts")).alias("first_day"))
+    return _with_opening(first, stores).select("store", "opened_on", "first_day").withColumn("lag_days", F.datediff("first_day", "opened_on").cast("int"))
 
 
 def silent_stores(stores: DataFrame, ledger: DataFrame, as_of="2026-12-31", days: int = 30) -> DataFrame:

@@ -19,13 +19,17 @@ def extra_value(key: str) -> Column:
 
 
 def average_ticket(ledger: DataFrame) -> DataFrame:
-    """Average sale per receipt per store and month; rows without a whole receipt count are ignored."""
+    """Average sale per receipt per store and month; rows without a whole receipt count are ignored.
+
+    A number too large for an int is a typing error, not a count.
+    """
     receipts_text = extra_value(RECEIPTS_KEY)
     rows = ledger.where(
         F.col("store").isNotNull() & F.col("ts").isNotNull() & F.col("sales").isNotNull()
     ).withColumn("_rt", receipts_text).where(F.col("_rt").rlike("^[0-9]+$"))
+    rows = rows.withColumn("_receipts", F.col("_rt").try_cast("int")).where(F.col("_receipts").isNotNull())
     agg = rows.groupBy("store", month_start(to_day("ts")).alias("month")).agg(
-        F.sum("sales").cast(TOTAL).alias("sales"), F.sum(F.col("_rt").cast("bigint")).alias("receipts")
+        F.sum("sales").cast(TOTAL).alias("sales"), F.sum("_receipts").alias("receipts")
     )
     return agg.withColumn(
         "avg_ticket",

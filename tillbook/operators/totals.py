@@ -142,3 +142,17 @@ def month_over_month(ledger: DataFrame) -> DataFrame:
         F.when(F.col("prev_sales").isNull(), F.lit(None).cast("string")).otherwise(trend_flag(diff)).alias("trend"),
     )
 
+
+
+def like_for_like(daily: DataFrame) -> DataFrame:
+    """Monthly growth over store days that also have a row 364 days earlier, the same weekday a year before."""
+    earlier = daily.select("store", F.date_add("day", 364).alias("day"), F.col("sales").alias("_prior"))
+    months = (
+        daily.join(earlier, ["store", "day"])
+        .groupBy(month_start("day").alias("month"))
+        .agg(
+            F.countDistinct("store").alias("stores"), F.count(F.lit(1)).alias("store_days"),
+            F.sum("sales").cast(TOTAL).alias("sales"), F.sum("_prior").cast(TOTAL).alias("prior_sales"),
+        )
+    )
+    return months.withColumn("growth", percent_change("prior_sales", "sales"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import audit
+from tillbook.operators import audit, ingest
 from tillbook.operators.holidays import holiday_calendar as build_calendar
 from tillbook.operators.ledger_views import reported_days as reported
 from tillbook.plans.common import ledger
@@ -232,3 +236,36 @@ STORE_WEEKDAY_GAP_RATE_SQL = with_ledger(AUDIT_CTES + """
 SELECT e.store, CAST(isodow(e.day) AS INTEGER) AS weekday, count(*) AS expected, count(*) - count(r.day) AS missing,
        CAST(count(*) - count(r.day) AS DOUBLE) / count(*) AS gap_rate
 FROM expected e LEFT JOIN reported r USING (store, day) GROUP BY ALL""")
+
+
+def silence_while_open(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Spells in which a store was open by its history but reported nothing."""
+    history = spark.read.parquet(f"{tables_dir}/store_history.parquet")
+    return audit.silence_while_open(ledger(spark, tables_dir), tables(spark, tables_dir).stores, history, as_of)
+
+
+SILENCE_WHILE_OPEN_SQL = with_ledger(AUDIT_CTES + """
+, open_days AS (
+  SELECT DISTINCT s.store, CAST(unnest(generate_series(h.opened_on, least(coalesce(h.closed_on, DATE '2026-12-31'), DATE '2026-12-31'), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM store_history h JOIN stores s USING (store_code)),
+silent AS (SELECT * FROM open_days EXCEPT SELECT * FROM reported)
+SELECT store, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days, max(day) = DATE '2026-12-31' AS ongoing
+FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY store ORDER BY day) AS INTEGER) AS grp FROM silent) GROUP BY store, grp""")
+
+CUT_OFFS = ("2026-04-01", "2026-07-01", "2026-10-01", "2027-01-09")
+
+
+def quarterly_audit_cycle(spark: SparkSession, tables_dir: str, cut_offs: tuple[str, ...] = CUT_OFFS) -> DataFrame:
+    """Audit at each cut-off with what had arrived by then, starting from the notes that the audit before saved."""
+    t = tables(spark, tables_dir)
+    root = work_path(spark, "notes")
+    saved, since = [], F.lit(True)
+    for cycle, cut_off in enumerate(cut_offs, 1):
+        arrived = t.deliveries.where(F.col("delivered_at") < F.lit(cut_off).cast("timestamp_ntz"))
+        known = ingest.build_ledger(t.takings, arrived, t.stores)
+        current = audit.attach_notes(audit.gaps(known, t.stores), read_notes(spark, root, first=t.gap_notes))
+        edits = t.note_edits.where(since & (F.col("edited_at") < F.lit(cut_off).cast("timestamp_ntz")))
+        since = F.col("edited_at") >= F.lit(cut_off).cast("timestamp_ntz")
+        save_notes(audit.apply_note_edits(current, edits), root)
+        saved.append(read_notes(spark, root).select(F.lit(cycle).alias("cycle"), "store", "day", "note"))
+    return reduce(DataFrame.union, saved)

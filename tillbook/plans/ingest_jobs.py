@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import ingest
 from tillbook.plans.oracle_sql import (
@@ -11,6 +12,7 @@ from tillbook.plans.oracle_sql import (
 from tillbook.session import work_path
 from tillbook.sources.ledger_store import write_ledger, write_quarantine
 from tillbook.sources.tables import tables
+from tillbook.sources.workbooks import workbook_tables
 
 
 def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +89,13 @@ FROM takings t LEFT JOIN stores s ON t.store_code = s.store_code
 def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the ledger, write it and the quarantine report as tables, return the stored ledger."""
     t = tables(spark, tables_dir)
-    ledger = ingest.build_ledger(t.takings, t.deliveries, t.stores)
-    rejects = ingest.quarantine_files(t.takings, t.deliveries)
-    out = work_path(spark, "ledger")
+    return _store_ledger(t.takings, t.deliveries, t.stores)
+
+
+def _store_ledger(takings: DataFrame, deliveries: DataFrame, stores: DataFrame) -> DataFrame:
+    ledger = ingest.build_ledger(takings, deliveries, stores)
+    rejects = ingest.quarantine_files(takings, deliveries)
+    out = work_path(takings.sparkSession, "ledger")
     write_quarantine(rejects, out + "/quarantine")
     return write_ledger(ledger, out + "/ledger")
 
@@ -98,3 +104,21 @@ BUILD_LEDGER_SQL = (
     "WITH " + LEDGER_CTES
     + "\nSELECT store, ts, sales, refunds, gift_card, shopper, grand_total, extras FROM ledger"
 )
+
+
+def load_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode raw workbook files into a stored ledger; bad files are reported in the quarantine table beside it.
+
+    Every file counts, also where names repeat, so its id becomes part of its name.
+    """
+    raw = spark.read.parquet(f"{tables_dir}/workbook_files.parquet")
+    files = raw.select(
+        F.col("file_id").alias("delivery_id"),
+        F.concat_ws("/", "file_id", "file_name").alias("source_file"),
+        F.lit(1).alias("version"),
+        F.lit(None).cast("timestamp").alias("delivered_at"),
+        F.octet_length("content").cast("long").alias("size_bytes"),
+        "content",
+    )
+    takings, deliveries = workbook_tables(files)
+    return _store_ledger(takings, deliveries, tables(spark, tables_dir).stores)

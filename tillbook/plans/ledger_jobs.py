@@ -326,3 +326,18 @@ hol AS (
 SELECT store, CASE WHEN h.day IS NOT NULL THEN 'holiday' ELSE 'other' END AS kind, count(*) AS days,
        CAST(sum(sales) AS DECIMAL(22,2)) AS sales, CAST(sum(sales) AS DOUBLE) / count(*) AS avg_sales
 FROM daily d LEFT JOIN hol h USING (day) GROUP BY ALL""")
+
+
+def like_for_like_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales growth on store days that also reported 364 days earlier."""
+    return totals.like_for_like(totals.daily_totals(ledger(spark, tables_dir)))
+
+
+LIKE_FOR_LIKE_SALES_SQL = with_ledger("""
+, daily AS (SELECT store, CAST(ts AS DATE) AS day, coalesce(sum(sales), 0) AS sales FROM ledger
+            WHERE store IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
+months AS (
+  SELECT CAST(date_trunc('month', d.day) AS DATE) AS month, count(DISTINCT store) AS stores, count(*) AS store_days,
+         CAST(sum(d.sales) AS DECIMAL(22,2)) AS sales, CAST(sum(p.sales) AS DECIMAL(22,2)) AS prior_sales
+  FROM daily d JOIN daily p USING (store) WHERE p.day = d.day - 364 GROUP BY ALL)
+SELECT *, CASE WHEN prior_sales = 0 THEN 0 ELSE CAST(sales - prior_sales AS DOUBLE) / CAST(prior_sales AS DOUBLE) * 100 END AS growth FROM months""")

@@ -36,8 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    When neither is set, fall back to a folder under the SQL warehouse, which
-    on a cluster is shared storage, and register it as the checkpoint folder.
+    When neither is set, a local session uses a folder under its SQL warehouse;
+    on a cluster that folder may exist on one machine only, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_tillbook_checkpoints"
     sc.setCheckpointDir(configured)
