@@ -155,4 +155,4 @@ def like_for_like(daily: DataFrame) -> DataFrame:
             F.sum("sales").cast(TOTAL).alias("sales"), F.sum("_prior").cast(TOTAL).alias("prior_sales"),
         )
     )
-    return months.withColumn("growth", percent_change("prior_sales", "sales"))
+    return months.withColumn("growth", percent_change(F.col("prior_sales"), F.col("sales")))

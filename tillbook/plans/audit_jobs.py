@@ -240,8 +240,8 @@ FROM expected e LEFT JOIN reported r USING (store, day) GROUP BY ALL""")
 
 def silence_while_open(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
     """Spells in which a store was open by its history but reported nothing."""
-    history = spark.read.parquet(f"{tables_dir}/store_history.parquet")
-    return audit.silence_while_open(ledger(spark, tables_dir), tables(spark, tables_dir).stores, history, as_of)
+    t = tables(spark, tables_dir)
+    return audit.silence_while_open(ledger(spark, tables_dir), t.stores, t.store_history, as_of)
 
 
 SILENCE_WHILE_OPEN_SQL = with_ledger(AUDIT_CTES + """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "takings", "deliveries", "stores", "holiday_rules",
-    "gap_notes", "note_edits", "period_requests", "store_selections",
+    "gap_notes", "note_edits", "period_requests", "store_selections", "store_history",
 )
 
 
