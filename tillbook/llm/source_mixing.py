@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.tables import saved, sent_whole_if_small
 
-SLOT_ROWS = 20_000
+SLOT_ROWS = 4_000
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
