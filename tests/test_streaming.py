@@ -60,11 +60,11 @@ class FailingOnce(ts.TakingsStream):
         self.fail_batch = fail_batch
         self.failed = False
 
-    def _refresh_derived(self, spark, manifest, typed, batch_id):
+    def _refresh_derived(self, spark, manifest, batch_id):
         if batch_id == self.fail_batch and not self.failed:
             self.failed = True
             raise RuntimeError("executor lost")
-        super()._refresh_derived(spark, manifest, typed, batch_id)
+        super()._refresh_derived(spark, manifest, batch_id)
 
 
 def test_stream_equals_batch_after_restart_and_failure(spark, feed):
@@ -78,17 +78,18 @@ def test_stream_equals_batch_after_restart_and_failure(spark, feed):
     _land(spark, records, landing, {4, 5})
     with pytest.raises(Exception):
         stream.run(spark, landing, max_files_per_trigger=1)
+    ts.compact(spark, state)  # between the failure and the restart
     stream.run(spark, landing, max_files_per_trigger=1)
-    before = spark_rows(ts.read_ledger(spark, state, t.stores))
+    before = spark_rows(ts.read_ledger(spark, state))
     cutoff = ts.compact(spark, state)
     assert cutoff is not None and ts.compact(spark, state) == cutoff
-    assert spark_rows(ts.read_ledger(spark, state, t.stores)) == before
+    assert spark_rows(ts.read_ledger(spark, state)) == before
     _land(spark, records, landing, {6, 7})
     stream.run(spark, landing, max_files_per_trigger=1)
     stream.run(spark, landing, max_files_per_trigger=1)
 
     ledger = ingest.build_ledger(t.takings, t.deliveries, t.stores)
-    assert spark_rows(ts.read_ledger(spark, state, t.stores)) == spark_rows(ledger)
+    assert spark_rows(ts.read_ledger(spark, state)) == spark_rows(ledger)
     assert spark_rows(ts.read_daily_totals(spark, state)) == spark_rows(daily_totals(ledger))
     batch_audit = audit_ops.missing_day_audit(ledger, t.stores, t.gap_notes, t.holiday_rules)
     assert spark_rows(ts.read_audit(spark, state)) == spark_rows(batch_audit)
