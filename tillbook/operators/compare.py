@@ -1,15 +1,15 @@
 """Store and period comparisons.
 
 Every requested range is a total over [start 00:00, end 00:00] of one store
-(a row at 10:00 on the end date is outside).  ``range_totals`` folds the
-ledger to one row per store and day, adds three marker rows per range, and
-reads running sums at the markers in one sweep per store:
+(a row at 10:00 on the end date is outside).  ``running_totals`` folds the
+ledger to running sums per store and calendar day, and ``range_totals`` looks
+up the two ends of each range there:
 
-    total = C(end - 1) + midnight part of day end - C(start - 1)
+    total = through 00:00 of the end date - before the start date
 
-so the work is linear in days plus requests, never requests x days, and a
-store with a third of all rows costs no more than any other: its sweep holds
-its days of history, not its rows.
+so the work is linear in days plus requests, never requests x days.  Only days
+pass through a window; requests meet them in an equality join, which Spark can
+split when one store has a large share of all requests.
 """
 
 from __future__ import annotations
@@ -30,58 +30,55 @@ def range_totals(ledger: DataFrame, ranges: DataFrame, metrics=PERIOD_METRICS) -
     ``ranges``: key, store, start, end (one row per key).  Returns key and
     ``<metric>`` totals; reversed ranges and unknown stores give 0.
 
-    The ledger is folded to one row per store and day with the day's totals
-    and their midnight part.  Each range contributes three marker rows (on
-    start - 1, end - 1 and end) that carry no amount; one running sum per
-    store over days and markers then reads C(d), the total through day d, and
-    CM(d), its midnight part, at each marker:
+    Both ends of a range are looked up in ``running_totals`` by store and day.
+    A date before the store's history finds nothing and counts 0; one after it
+    is moved to the day that follows the last.
+    """
+    running = running_totals(ledger, metrics)
+    ends = running.groupBy("store").agg(F.max("day").alias("_end"))
+    lookups = (
+        ranges.where(F.col("start") <= F.col("end"))
+        .join(ends, "store")
+        .select("key", "store", "_end", F.inline(F.array(
+            F.struct(F.lit(False).alias("_closes"), F.col("start").alias("day")),
+            F.struct(F.lit(True).alias("_closes"), F.col("end").alias("day")),
+        )))
+        .withColumn("day", F.least("day", "_end"))
+    )
+    sums = lookups.join(running, ["store", "day"]).groupBy("key").agg(*[
+        F.sum(F.when(F.col("_closes"), F.col(f"_through_{m}")).otherwise(-F.col(f"_before_{m}"))).alias(m) for m in metrics
+    ])
+    out = ranges.select("key").join(sums, "key", "left")
+    return out.select("key", *[zero_if_null(F.col(m)).alias(m) for m in metrics])
+
 
-        total = C(end - 1) + (CM(end) - CM(end - 1)) - C(start - 1)
+def running_totals(ledger: DataFrame, metrics=PERIOD_METRICS) -> DataFrame:
+    """Running totals of each store on every calendar day from its first to the day after its last.
 
-    A store's window holds its days of history plus three rows per range, so
-    the cost is linear in days plus requests.
+    ``_before_<metric>`` is the total of all earlier days, ``_through_<metric>``
+    adds the day's rows at 00:00.  The window of a store holds its reported days.
     """
     rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
     day = to_day("ts")
     midnight = F.col("ts") == day.cast("timestamp_ntz")
     daily = rows.groupBy("store", day.alias("day")).agg(
-        *[F.sum(m).alias(f"_v_{m}") for m in metrics],
-        *[F.sum(F.when(midnight, F.col(m))).alias(f"_c_{m}") for m in metrics],
-    ).select(
-        "store", "day", F.lit(0).alias("_ord"), F.lit(None).cast("string").alias("_kind"),
-        F.lit(None).cast(ranges.schema["key"].dataType).alias("key"),
-        *[f"_v_{m}" for m in metrics], *[f"_c_{m}" for m in metrics],
+        *[F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL).alias(f"_all_{m}") for m in metrics],
+        *[F.coalesce(F.sum(F.when(midnight, F.col(m))), F.lit(0)).cast(TOTAL).alias(f"_midnight_{m}") for m in metrics],
     )
-    forward = ranges.where(F.col("start") <= F.col("end"))
-    markers = forward.select(
-        "key", "store",
-        F.inline(F.array(
-            F.struct(F.lit("before_start").alias("_kind"), F.date_sub("start", 1).alias("day")),
-            F.struct(F.lit("before_end").alias("_kind"), F.date_sub("end", 1).alias("day")),
-            F.struct(F.lit("end").alias("_kind"), F.col("end").alias("day")),
-        )),
-    ).select(
-        "store", "day", F.lit(1).alias("_ord"), "_kind", "key",
-        *[F.lit(None).cast(TOTAL).alias(f"_v_{m}") for m in metrics],
-        *[F.lit(None).cast(TOTAL).alias(f"_c_{m}") for m in metrics],
+    by_day = Window.partitionBy("store").orderBy("day")
+    summed = daily.select(
+        "*", F.lead("day").over(by_day).alias("_next"),
+        *[F.sum(f"_all_{m}").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(TOTAL).alias(f"_sum_{m}") for m in metrics],
+    )
+    until = F.coalesce(F.date_sub("_next", 1), F.date_add("day", 1))
+    days = summed.select("*", F.explode(F.sequence("day", until)).alias("_day"))
+    reported = F.col("_day") == F.col("day")
+    before = {m: F.col(f"_sum_{m}") - F.when(reported, F.col(f"_all_{m}")).otherwise(0) for m in metrics}
+    return days.select(
+        "store", F.col("_day").alias("day"),
+        *[before[m].cast(TOTAL).alias(f"_before_{m}") for m in metrics],
+        *[(before[m] + F.when(reported, F.col(f"_midnight_{m}")).otherwise(0)).cast(TOTAL).alias(f"_through_{m}") for m in metrics],
     )
-    w = Window.partitionBy("store").orderBy("day", "_ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = daily.unionByName(markers).select(
-        "key", "_kind",
-        *[F.coalesce(F.sum(f"_v_{m}").over(w), F.lit(0)).alias(f"_C_{m}") for m in metrics],
-        *[F.coalesce(F.sum(f"_c_{m}").over(w), F.lit(0)).alias(f"_M_{m}") for m in metrics],
-    ).where(F.col("_kind").isNotNull())
-
-    def at(kind, col):
-        return F.sum(F.when(F.col("_kind") == kind, F.col(col)))
-
-    sums = swept.groupBy("key").agg(*[
-        (at("before_end", f"_C_{m}") + at("end", f"_M_{m}") - at("before_end", f"_M_{m}") - at("before_start", f"_C_{m}"))
-        .alias(m)
-        for m in metrics
-    ])
-    out = ranges.select("key").join(sums, "key", "left")
-    return out.select("key", *[zero_if_null(F.col(m)).alias(m) for m in metrics])
 
 
 def _long(df: DataFrame, keys, metrics, value_cols) -> DataFrame:
