@@ -8,8 +8,10 @@ from decimal import Decimal as D
 import pytest
 
 from tillbook.operators import approx, forecasting
+from tillbook.operators.compare import range_totals
 from tillbook.operators.components import connected_components
 from tillbook.operators.deliveries import overlapping_file_groups
+from tillbook.operators.totals import daily_totals
 from tillbook.schema import LEDGER_SCHEMA
 
 DAY0 = dt.date(2024, 1, 1)
@@ -186,3 +188,39 @@ def test_forecast_marks_silent_stores_and_starts_after_the_last_day_of_all(spark
     got = forecasting.forecast_sales(_daily_ledger(spark, series), horizon_days=7).collect()
     assert {r["day"] for r in got} == {DAY0 + dt.timedelta(days=100 + i) for i in range(7)}
     assert {(r["store"], r["forecast_sales"], r["method"]) for r in got} == {("open", 100.0, "weekday_mean"), ("gone", 0.0, "silent_store")}
+
+
+def test_every_gap_gets_an_estimate(spark):
+    rules = spark.createDataFrame([], "rule_id int, holiday string, month int, day_of_month int, easter_offset int, first_year int, last_year int")
+    days = [DAY0 + dt.timedelta(days=i) for i in range(200) if not 50 <= i < 150]
+    series = [("A", d, 100 * d.isoweekday()) for d in days if d.isoweekday() != 7]
+    gaps = [DAY0 + dt.timedelta(days=i) for i in (50, 98, 97)]  # a day after reports, then a Monday and a Sunday far from any
+    got = forecasting.impute_gap_takings(spark.createDataFrame([("A", d) for d in gaps], "store string, day date"), _daily_ledger(spark, series), rules)
+    assert {r["day"]: (r["method"], r["est_sales"]) for r in got.collect()} == {
+        gaps[0]: ("near_weeks", 200.0), gaps[1]: ("weekday_mean", 100.0), gaps[2]: ("closed_weekday", 0.0)
+    }
+
+
+def test_backtest_beats_the_plain_mean_and_sees_no_later_day(spark):
+    cutoff, last = DAY0 + dt.timedelta(days=150), DAY0 + dt.timedelta(days=180)
+    series = [("A", d, 100 * d.isoweekday() + i % 5) for i, d in enumerate(DAY0 + dt.timedelta(days=i) for i in range(200))]
+
+    def forecasts(factor):
+        ledger = _daily_ledger(spark, [(s, d, v * factor if d >= cutoff else v) for s, d, v in series] + [("new", cutoff, 5)])
+        return {r["day"]: r for r in forecasting.backtest_forecast(daily_totals(ledger), cutoff, last).collect()}
+
+    got, other = forecasts(1), forecasts(3)
+    assert len(got) == 31
+    assert sum(abs(r["forecast"] - float(r["actual"])) for r in got.values()) < 0.1 * sum(abs(r["baseline"] - float(r["actual"])) for r in got.values())
+    assert {d: r["forecast"] for d, r in got.items()} == {d: r["forecast"] for d, r in other.items()}
+
+
+def test_range_totals_of_one_store_with_thousands_of_requests(spark):
+    rng = random.Random(2)
+    rows = [("A", dt.datetime.combine(DAY0 + dt.timedelta(days=rng.randrange(60)), dt.time(rng.choice((0, 10)))), rng.randrange(100)) for _ in range(150)]
+    spans = [(i, "A", DAY0 + dt.timedelta(days=rng.randrange(-20, 80)), DAY0 + dt.timedelta(days=rng.randrange(-20, 80))) for i in range(3000)]
+    ranges = spark.createDataFrame([*spans, (3000, "none", DAY0, DAY0)], "key int, store string, start date, end date")
+    got = {r["key"]: r["sales"] for r in range_totals(_ledger(spark, rows), ranges, ("sales",)).collect()}
+    midnight = dt.time()
+    want = {i: sum(v for _, ts, v in rows if dt.datetime.combine(a, midnight) <= ts <= dt.datetime.combine(b, midnight)) for i, _, a, b in spans}
+    assert got == {**want, 3000: 0}

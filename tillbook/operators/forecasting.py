@@ -1,13 +1,13 @@
 """Forecasts, gap estimates and anomaly flags from each store's daily history.
 
-All three work on daily totals (one row per store and day), so their
-per-store windows and joins are bounded by days of history.  Neighbouring
-days are found with equality joins on generated candidate dates, never with
-range or cross joins.
+All work on daily totals (one row per store and day), so what they gather or
+join per store is bounded by its days of history, never by its rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def forecast_sales(ledger: DataFrame, horizon_days: int = 28, history_weeks: int
     daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
     latest = daily.agg(F.max("day")).first()[0]
     recent = daily.where(F.col("day") > F.date_sub(F.lit(latest), 7 * history_weeks))
-    by_weekday = recent.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.avg("sales").alias("_mean"), F.count(F.lit(1)).alias("_days"))
+    by_weekday = _weekday_means(recent)
     stores = daily.groupBy("store").agg(F.max("day").alias("last_day"))
     horizon = stores.select("store", "last_day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("days_ahead"))
     horizon = horizon.withColumn("day", F.date_add(F.lit(latest), F.col("days_ahead"))).withColumn("weekday", iso_weekday("day"))
@@ -49,14 +49,36 @@ def forecast_sales(ledger: DataFrame, horizon_days: int = 28, history_weeks: int
     )
 
 
+def _weekday_means(daily: DataFrame) -> DataFrame:
+    return daily.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.avg("sales").alias("_mean"), F.count(F.lit(1)).alias("_days"))
+
+
+def backtest_forecast(daily: DataFrame, cutoff: dt.date, last_day: dt.date, history_weeks: int = 8) -> DataFrame:
+    """The weekday forecast on reported days from ``cutoff`` to ``last_day``, made from earlier days only.
+
+    Columns: store, day, actual, baseline (the store's mean over all earlier
+    days), forecast.  A weekday without a report in the ``history_weeks`` before
+    the cut-off takes the baseline, as the store is known to be open on these days.
+    """
+    earlier = daily.where(F.col("day") < F.lit(cutoff)).select("store", "day", F.col("sales").cast("double").alias("sales"))
+    baseline = earlier.groupBy("store").agg(F.avg("sales").alias("baseline"))
+    recent = _weekday_means(earlier.where(F.col("day") >= F.lit(cutoff - dt.timedelta(weeks=history_weeks))))
+    held_back = daily.where(F.col("day").between(F.lit(cutoff), F.lit(last_day))).select("store", "day", iso_weekday("day").alias("weekday"), F.col("sales").alias("actual"))
+    return held_back.join(baseline, "store").join(recent, ["store", "weekday"], "left").select(
+        "store", "day", "actual", "baseline", F.coalesce("_mean", "baseline").alias("forecast")
+    )
+
+
 def impute_gap_takings(
     gaps: DataFrame, ledger: DataFrame, rules: DataFrame, weeks: int = 4, calendar: DataFrame | None = None
 ) -> DataFrame:
     """Estimated takings of each missing day: the mean of the same weekday up to ``weeks`` weeks either side.
 
     Candidate neighbours are the 2 x ``weeks`` dates at multiples of seven
-    days, joined on equality with the daily totals; gaps without any reported
-    neighbour get null estimates.  The holiday name is kept, since a closure
+    days, joined on equality with the daily totals.  ``method`` says how an
+    estimate came about: ``near_weeks``; ``weekday_mean``, the weekday's mean over
+    the store's whole history, where no neighbour reported; ``closed_weekday``
+    (0), a weekday on which it never did.  The holiday name is kept, since a closure
     on a holiday is usually expected; pass ``calendar`` (holidays covering the
     gap days) to avoid looking the days up from the estimates.
     """
@@ -69,10 +91,15 @@ def impute_gap_takings(
     joined = cand.join(nb, (F.col("store") == F.col("_s")) & (F.col("_nday") == F.col("_nd")), "left")
     est = joined.groupBy("store", "day").agg(
         F.count("_nd").alias("neighbours"),
-        *[F.round(F.avg(F.col(m).cast("double")), 2).alias(f"est_{m}") for m in PERIOD_METRICS],
+        *[F.avg(F.col(m).cast("double")).alias(f"_near_{m}") for m in PERIOD_METRICS],
+    ).withColumn("_weekday", iso_weekday("day"))
+    usual = daily.groupBy("store", iso_weekday("day").alias("_weekday")).agg(
+        F.count(F.lit(1)).alias("_reports"), *[F.avg(F.col(m).cast("double")).alias(f"_usual_{m}") for m in PERIOD_METRICS]
     )
-    return tag_holidays(est, rules, calendar=calendar).select(
-        "store", "day", "holiday", "neighbours", *[f"est_{m}" for m in PERIOD_METRICS]
+    method = F.when(F.col("neighbours") > 0, "near_weeks").when(F.col("_reports").isNotNull(), "weekday_mean").otherwise("closed_weekday")
+    return tag_holidays(est.join(usual, ["store", "_weekday"], "left"), rules, calendar=calendar).select(
+        "store", "day", "holiday", "neighbours", method.alias("method"),
+        *[F.round(F.coalesce(f"_near_{m}", f"_usual_{m}", F.lit(0.0)), 2).alias(f"est_{m}") for m in PERIOD_METRICS],
     )
 
 
@@ -89,10 +116,10 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -
 
     The baseline of a day is its seasonal neighbourhood: the same store and
     weekday within ``weeks`` weeks either side, in the same year and one year
-    (52 weeks) before and after.  Candidate dates are generated and joined on
-    equality, so each day has at most 3 * (2 * weeks + 1) - 1 neighbours;
-    they are gathered and sorted per day, which makes the median and the
-    median absolute deviation exact.  A day is flagged when
+    (52 weeks) before and after.  The days of a store and weekday, some 52 a
+    year, are gathered once and sorted; a day's neighbours then lie at most
+    52 + ``weeks`` places from it, so there is one shuffle and no join, and the
+    median and the median absolute deviation are exact.  A day is flagged when
     |sales - median| / scale exceeds 3.5, where scale is the larger of
     1.4826 * MAD and 1.2533 * mean absolute deviation from the median: the
     first resists outlying neighbours, the second keeps a dozen neighbours
@@ -101,14 +128,21 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -
     ``min_neighbours`` neighbours there is nothing to compare a day with.
     """
     daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
-    offsets = [y * 364 + 7 * k for y in (-1, 0, 1) for k in range(-weeks, weeks + 1) if (y, k) != (0, 0)]
-    cand = daily.select(
-        "store", "day", "sales", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_off")
-    ).withColumn("_nday", F.date_add("day", F.col("_off")))
-    nb = daily.select(F.col("store").alias("_s"), F.col("day").alias("_nd"), F.col("sales").alias("_nv"))
-    pairs = cand.join(nb, (F.col("store") == F.col("_s")) & (F.col("_nday") == F.col("_nd")))
-    grouped = pairs.groupBy("store", "day", "sales").agg(F.array_sort(F.collect_list("_nv")).alias("_vals"))
-    with_med = grouped.where(F.size("_vals") >= min_neighbours).withColumn("expected", _median(F.col("_vals")))
+    history = daily.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.array_sort(F.collect_list(F.struct("day", "sales"))).alias("_days"))
+    reach = 52 + weeks
+
+    def with_neighbours(one: Column, place: Column) -> Column:
+        around = F.slice("_days", F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
+
+        def is_neighbour(other: Column) -> Column:
+            apart = F.abs(F.datediff(other["day"], one["day"]))
+            return ((apart > 0) & (apart <= 7 * weeks)) | (F.abs(apart - 364) <= 7 * weeks)
+
+        values = F.transform(F.filter(around, is_neighbour), lambda other: other["sales"])
+        return F.struct(one["day"].alias("day"), one["sales"].alias("sales"), F.array_sort(values).alias("_vals"))
+
+    gathered = history.select("store", F.inline(F.transform("_days", with_neighbours)))
+    with_med = gathered.where(F.size("_vals") >= min_neighbours).withColumn("expected", _median(F.col("_vals")))
     absdev = F.transform("_vals", lambda v: F.abs(v - F.col("expected")))
     scored = with_med.withColumn("_dev", F.array_sort(absdev)).select(
         "store", "day", "sales", "expected",
