@@ -64,9 +64,9 @@ def gap_records(gap_days: DataFrame) -> DataFrame:
 
 def attach_notes(gap_days: DataFrame, notes: DataFrame) -> DataFrame:
     """Every gap with its matching saved notes; '' when none is saved or the note is null."""
-    n = notes.select(F.col("store").alias("_ns"), F.col("day").alias("_nd"), F.col("note"))
-    joined = gap_days.join(n, (F.col("store") == F.col("_ns")) & (F.col("day") == F.col("_nd")), "left")
-    return joined.select("store", "day", F.coalesce(F.col("note"), F.lit("")).alias("note"))
+    n = notes.select(F.col("store").alias("_ns"), F.col("day").alias("_nd"), F.col("note").alias("_saved"))
+    joined = gap_records(gap_days).join(n, (F.col("store") == F.col("_ns")) & (F.col("day") == F.col("_nd")), "left")
+    return joined.select("store", "day", F.coalesce("_saved", "note").alias("note"))
 
 
 def missing_day_audit(ledger: DataFrame, stores: DataFrame, notes: DataFrame, rules: DataFrame) -> DataFrame:

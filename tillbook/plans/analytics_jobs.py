@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import approx, audit, forecasting, receipts
 from tillbook.operators.holidays import calendar_between
 from tillbook.operators.ledger_views import reported_days
+from tillbook.operators.totals import daily_totals
 from tillbook.plans.common import ledger
 from tillbook.plans.oracle_sql import with_ledger
 from tillbook.sources.tables import tables
@@ -47,6 +50,12 @@ def forecast_store_sales(spark: SparkSession, tables_dir: str, horizon_days: int
     return forecasting.forecast_sales(ledger(spark, tables_dir), horizon_days)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2026-12-01", last_day: str = "2026-12-31") -> DataFrame:
+    """Forecast and plain mean next to the actual sales of a month that neither has seen."""
+    daily = daily_totals(ledger(spark, tables_dir))
+    return forecasting.backtest_forecast(daily, dt.date.fromisoformat(cutoff), dt.date.fromisoformat(last_day))
+
+
 def impute_gap_takings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated takings of every missing store day."""
     t = tables(spark, tables_dir)

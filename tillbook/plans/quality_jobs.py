@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import deliveries as dl
-from tillbook.operators import quality
+from tillbook.operators import history, quality
 from tillbook.plans.common import accepted_rows, ledger
 from tillbook.plans.oracle_sql import PARSED_ROWS_CTE, with_ledger
+from tillbook.session import work_path
 from tillbook.sources.tables import tables
 
 
@@ -64,6 +65,39 @@ FROM (SELECT source_file, max(version) FILTER (WHERE vr = 1) AS version, max(ver
       FROM pair GROUP BY source_file) v LEFT JOIN diff d USING (source_file)"""
 
 
+def ledger_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that each delivery added to or took from the ledger, written as a table for other systems to follow."""
+    t = tables(spark, tables_dir)
+    path = work_path(spark, "ledger_changes")
+    history.change_feed(history.rows_with_spans(t.takings, t.deliveries, t.stores)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str, close_day: int = 15) -> DataFrame:
+    """Monthly sales per store as known when the month closed, and what later deliveries made of them."""
+    t = tables(spark, tables_dir)
+    return history.month_close_restatement(history.rows_with_spans(t.takings, t.deliveries, t.stores), close_day)
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = with_ledger("""
+, months AS (SELECT DISTINCT date_trunc('month', ts) AS month FROM parsed_rows WHERE ts IS NOT NULL),
+known AS (
+  SELECT month, delivery_id FROM months JOIN deliveries ON delivered_at < month + INTERVAL 1 MONTH + INTERVAL 14 DAY
+  WHERE ends_with(source_file, '.xlsx')
+  QUALIFY row_number() OVER (PARTITION BY month, source_file ORDER BY version DESC, delivery_id DESC) = 1),
+closed AS (
+  SELECT DISTINCT coalesce(s.store, p.store_code) AS store, p.ts, p.sales, p.refunds, p.gift_card, p.shopper, p.grand_total, p.extras
+  FROM parsed_rows p JOIN known k ON p.delivery_id = k.delivery_id AND date_trunc('month', p.ts) = k.month
+  JOIN file_verdicts v ON p.delivery_id = v.delivery_id AND v.reason IS NULL LEFT JOIN stores s ON p.store_code = s.store_code),
+both_ledgers AS (SELECT store, ts, sales, true AS closed FROM closed UNION ALL SELECT store, ts, sales, false FROM ledger)
+SELECT store, CAST(date_trunc('month', ts) AS DATE) AS month,
+       count(*) FILTER (WHERE closed) AS closed_rows, count(*) FILTER (WHERE NOT closed) AS current_rows,
+       CAST(coalesce(sum(sales) FILTER (WHERE closed), 0) AS DECIMAL(22,2)) AS closed_sales,
+       CAST(coalesce(sum(sales) FILTER (WHERE NOT closed), 0) AS DECIMAL(22,2)) AS current_sales,
+       CAST(coalesce(sum(sales) FILTER (WHERE NOT closed), 0) - coalesce(sum(sales) FILTER (WHERE closed), 0) AS DECIMAL(23,2)) AS restatement
+FROM both_ledgers WHERE store IS NOT NULL AND ts IS NOT NULL GROUP BY ALL""")
+
+
 def superseded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows hidden because a newer version of their file was delivered."""
     t = tables(spark, tables_dir)
