@@ -111,6 +111,11 @@ def _median(sorted_values: Column) -> Column:
     return F.when(n > 0, (lo + hi) / 2)
 
 
+def _once(value: Column) -> Column:
+    """``value`` computed once per row: a later filter is not pushed below an explode, where it would repeat the work."""
+    return F.explode(F.array(value))
+
+
 def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -> DataFrame:
     """Store days whose sales are unusual for that store, weekday and season.
 
@@ -128,7 +133,7 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -
     ``min_neighbours`` neighbours there is nothing to compare a day with.
     """
     daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
-    history = daily.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.array_sort(F.collect_list(F.struct("day", "sales"))).alias("_days"))
+    history = daily.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.sort_array(F.collect_list(F.struct("day", "sales"))).alias("_days"))
     reach = 52 + weeks
 
     def with_neighbours(one: Column, place: Column) -> Column:
@@ -139,12 +144,12 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -
             return ((apart > 0) & (apart <= 7 * weeks)) | (F.abs(apart - 364) <= 7 * weeks)
 
         values = F.transform(F.filter(around, is_neighbour), lambda other: other["sales"])
-        return F.struct(one["day"].alias("day"), one["sales"].alias("sales"), F.array_sort(values).alias("_vals"))
+        return F.struct(one["day"].alias("day"), one["sales"].alias("sales"), F.sort_array(values).alias("_vals"))
 
     gathered = history.select("store", F.inline(F.transform("_days", with_neighbours)))
-    with_med = gathered.where(F.size("_vals") >= min_neighbours).withColumn("expected", _median(F.col("_vals")))
+    with_med = gathered.where(F.size("_vals") >= min_neighbours).select("*", _once(_median(F.col("_vals"))).alias("expected"))
     absdev = F.transform("_vals", lambda v: F.abs(v - F.col("expected")))
-    scored = with_med.withColumn("_dev", F.array_sort(absdev)).select(
+    scored = with_med.select("*", _once(F.sort_array(absdev)).alias("_dev")).select(
         "store", "day", "sales", "expected",
         _median(F.col("_dev")).alias("mad"),
         F.try_divide(F.aggregate("_dev", F.lit(0.0), lambda acc, v: acc + v), F.size("_dev")).alias("_meanad"),
