@@ -184,10 +184,25 @@ def train(texts: list[set[str]], toxic: np.ndarray) -> ToxicityModel:
     words = [word for word in words if often[word] >= max(3, 0.05 * len(bad)) and not usual[word]]
     gapped = [word[: len(word) // 2 + 1] + "x" + word[len(word) // 2 + 1 :] for word in words[::4]]
     alone, _ = pooled_likeness([{word} for word in words + gapped], landmarks, {})
-    plane, bias = support_vectors(np.concatenate([pooled, alone]), np.append(toxic, np.ones(len(alone), bool)))
+    root = landmark_root(landmarks)
+    plane, bias = support_vectors(np.concatenate([pooled, alone]) @ root, np.append(toxic, np.ones(len(alone), bool)))
+    plane = root @ plane  # so that scoring needs kernel values only
     return ToxicityModel(landmarks, plane, bias, fit_logistic((pooled @ plane + bias)[:, None], toxic.astype(float)))
 
 
+def landmark_root(landmarks: list[str]) -> np.ndarray:
+    """Inverse square root of the landmarks' own kernel matrix, for both halves of a pooled row.
+
+    Multiplied by it, kernel values become coordinates whose inner products are
+    those of the kernel (Nystroem), so landmarks that resemble each other do not
+    count twice.
+    """
+    own = kernel_values(landmarks, landmarks).astype(float)
+    size = np.sqrt(np.diag(own))
+    values, axes = np.linalg.eigh(own / np.outer(size, size))
+    return np.kron(np.eye(2), axes / np.sqrt(np.maximum(values, 0.01)) @ axes.T)
+
+
 def telling_stems(bad: list[set[str]], clean: list[set[str]]) -> list[str]:
     """Strings of 4 to ``LETTERS`` letters that occur in toxic documents far more often than in clean ones.
 
