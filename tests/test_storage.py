@@ -47,7 +47,7 @@ def test_notes_snapshots_round_trip(spark):
 
 def test_export_keeps_empty_cells_and_spaces(spark):
     ledger = spark.createDataFrame(
-        [(" 2254", None, None, None, None, None, None, [])],
+        [(" 2254", None, None, None, None, None, None, []), ('Via "Po"\n\\', None, None, None, None, None, None, [])],
         "store string, ts timestamp_ntz, sales decimal(12,2), refunds decimal(12,2), gift_card decimal(12,2), "
         "shopper decimal(12,2), grand_total decimal(12,2), extras array<struct<key:string,value:string>>",
     )
@@ -57,6 +57,8 @@ def test_export_keeps_empty_cells_and_spaces(spark):
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert '"data","negozio","vendite","resi","gift_card","shopper","totali_generali"' in text
     assert '"",""2254""' not in text and '""," 2254","","","","",""' in text
+    assert '"Via ""Po""' in text
+    assert sorted(reports.read_export(spark, path, export.columns).collect()) == sorted(export.collect())
 
 
 def test_notes_are_saved_after_an_interrupted_save(spark, tmp_path):

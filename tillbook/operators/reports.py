@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.formatting import (
@@ -120,11 +120,16 @@ def ledger_export_italian(ledger: DataFrame) -> DataFrame:
     )
 
 
+#: Every value is quoted, so '' stays '' and spaces stay; quotes are doubled, as spreadsheets expect.
+CSV_FORMAT = {"header": True, "quoteAll": True, "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_export(export: DataFrame, path: str) -> None:
-    """Write an export as UTF-8 CSV with a header row; every value is quoted so '' stays ''."""
-    (
-        export.write.mode("errorifexists")
-        .option("header", True).option("quoteAll", True).option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Write an export as UTF-8 CSV with a header row."""
+    export.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
+
+
+def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rows of a written export, all text, with empty cells as ''."""
+    schema = ", ".join(f"{c} string" for c in columns)
+    return spark.read.schema(schema).options(**CSV_FORMAT, nullValue="\0", multiLine=True).csv(path)

@@ -27,10 +27,10 @@ def period_report(spark: SparkSession, tables_dir: str, as_of=reports.DEFAULT_AS
 
 
 def ledger_export_italian(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the ledger as an Italian-formatted CSV export to a fresh folder; return the exported rows."""
-    export = reports.ledger_export_italian(ledger(spark, tables_dir))
-    reports.write_export(export, work_path(spark, "export"))
-    return export
+    """Write the ledger as an Italian-formatted CSV export to a fresh folder; return the written rows."""
+    export, path = reports.ledger_export_italian(ledger(spark, tables_dir)), work_path(spark, "export")
+    reports.write_export(export, path)
+    return reports.read_export(spark, path, export.columns)
 
 
 # Italian amount and percent in DuckDB: Python-style formatting, then swap separators.
