@@ -3,7 +3,7 @@
 Hierarchical empirical Bayes: labelled documents give each site, and each path
 under it, a rate of good documents.  Rates of sparse sites shrink toward the
 global rate, those of sparse paths toward their site, as strongly as the spread
-between sites warrants.  The rate is the prior of a document, its text the
+of each level around the one above warrants.  The rate is the prior of a document, its text the
 evidence.
 """
 
@@ -68,10 +68,10 @@ def site_rates(labelled: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     sites = paths.groupBy("_site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     n, good = sites.agg(F.sum("n"), F.sum("good")).first()
     rate = ((good or 0) + 1) / ((n or 0) + 2)
-    site_rate = _shrunk(F.lit(rate), _strength(sites, rate))
+    site_rate = _shrunk(F.lit(rate), _strength(sites, F.lit(rate)))
     sites = sites.select(F.col("_site").alias("_owner"), site_rate.alias("_rate"))
     joined = paths.join(sites, F.col("_site").eqNullSafe(F.col("_owner")))
-    path_rate = _shrunk(F.col("_rate"), _strength(paths, rate))
+    path_rate = _shrunk(F.col("_rate"), _strength(joined, F.col("_rate")))
     return (
         sites.select(F.col("_owner").alias("_site"), _odds(F.col("_rate")).alias("_site_odds")),
         joined.select("_site", "_path", _odds(path_rate).alias("_path_odds")),
@@ -87,11 +87,10 @@ def _shrunk(above: Column, strength: float) -> Column:
     return (F.col("good") + above * strength) / (F.col("n") + strength)
 
 
-def _strength(groups: DataFrame, rate: float) -> float:
-    """How many labels the rate above a group is worth, by the spread between groups beyond chance."""
-    spread = F.sum(F.col("n") * (F.col("good") / F.col("n") - rate) ** 2)
-    count, n, squares, found = groups.agg(F.count("*"), F.sum("n"), F.sum(F.col("n") * F.col("n")), spread).first()
-    chance = rate * (1 - rate)
+def _strength(groups: DataFrame, above: Column) -> float:
+    """How many labels the rate ``above`` a group is worth, by the spread of groups around it beyond chance."""
+    spread = F.sum(F.col("n") * (F.col("good") / F.col("n") - above) ** 2)
+    count, n, squares, found, chance = groups.agg(F.count("*"), F.sum("n"), F.sum(F.col("n") * F.col("n")), spread, F.avg(above * (1 - above))).first()
     if not count or count == 1 or n == count:
         return 1000.0
     between = (found - (count - 1) * chance) / (n - squares / n)
