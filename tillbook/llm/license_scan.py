@@ -6,7 +6,10 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import repeat
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +43,7 @@ FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
-    """Find license notices in whole texts, whatever words were changed or put between.
+    """Find license notices in whole texts, whichever of their words were changed or have others between.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     per row ``doc_id``, ``license`` (the notice with the most matched words, null
@@ -56,40 +59,87 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
 
 def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, list[bytes]], least: float) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
+    search = NoticeSearch(notices, least)
     for rows in row_chunks(batches):
-        found = [find_notices(folded_words(row["text"]), notices, least) for row in rows]
+        found = [search.find(folded_words(row["text"])) for row in rows]
         yield pa.RecordBatch.from_arrays([pa.array([row["doc_id"] for row in rows], pa.int64()), pa.array(found, kind)], ["doc_id", "found"])
 
 
-def find_notices(words: list[bytes], notices: dict[str, list[bytes]], least: float) -> list[dict]:
-    """Notices with enough coverage, the one with most matched words first."""
-    present = set(words)
-    found = []
-    for name, notice in notices.items():
-        shared = sum(word in present for word in notice)
-        if notice and shared >= least * len(notice):
-            matched, start, end = best_alignment(words, notice)
-            if matched >= least * len(notice):
+class NoticeSearch:
+    """Word counts of all notices, so that most texts are compared with none of them."""
+
+    def __init__(self, notices: Mapping[str, list[bytes]], least: float):
+        self.notices = [(name, notice) for name, notice in notices.items() if notice]
+        self.needed = np.array([max(1, ceil(least * len(notice) - 1e-9)) for _, notice in self.notices], np.int64)
+        self.terms = {word: i for i, word in enumerate(sorted({word for _, notice in self.notices for word in notice}), 1)}
+        self.counts = np.zeros((len(self.notices), len(self.terms) + 1), np.int64)
+        for i, (_, notice) in enumerate(self.notices):
+            np.add.at(self.counts[i], [self.terms[word] for word in notice], 1)
+
+    def find(self, words: list[bytes]) -> list[dict]:
+        """Notices with enough coverage, the one with most matched words first, of equals the one with most coverage."""
+        terms = np.fromiter(map(self.terms.get, words, repeat(0)), np.int64, len(words))
+        shared = np.minimum(self.counts, np.bincount(terms, minlength=len(self.terms) + 1)).sum(axis=1)
+        found = []
+        for i in np.flatnonzero(shared >= self.needed).tolist():
+            name, notice = self.notices[i]
+            matched, start, end = best_alignment(words, notice, int(self.needed[i]))
+            if matched:
                 found.append((matched, {"license": name, "coverage": matched / len(notice), "start": start, "end": end}))
-    return [match for _, match in sorted(found, key=lambda x: (-x[0], x[1]["license"]))]
+        return [match for _, match in sorted(found, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["license"]))]
 
 
-def best_alignment(words: list[bytes], notice: list[bytes]) -> tuple[int, int, int]:
-    """Matched words, first and last position + 1 of the stretch of text that fits the notice best.
+def best_alignment(words: list[bytes], notice: list[bytes], needed: int) -> tuple[int, int, int]:
+    """Matched words, first and last position + 1 of the stretch of text that fits the notice best; zeros below ``needed`` words.
 
-    The notice may occur more than once, so stretches around each place of its
-    rarest word that the text holds are aligned one by one.
+    Patience alignment of the whole text finds an unchanged copy.  For a changed
+    one, each stretch of twice the notice's length (and six words) that starts
+    with any of its words is a candidate.  One that comes later can match at most
+    as many words more as it has new ones, which rules out most of them unread.
     """
-    often = Counter(word for word in words if word in set(notice))
-    rare = min((word for word in notice if often[word]), key=lambda word: (notice.count(word), often[word]))
-    before, room = notice.index(rare), len(notice) // 2 + 3
-    best = (0, 0, 0)
-    for at in (i for i, word in enumerate(words) if word == rare):
-        low, high = max(0, at - before - room), min(len(words), at - before + len(notice) + room)
-        pairs = align(words[low:high], notice)
-        if len(pairs) > best[0]:
-            best = (len(pairs), low + pairs[0][0], low + pairs[-1][0] + 1)
-    return best
+    pairs = align(words, notice)
+    if len(pairs) == len(notice) == pairs[-1][0] - pairs[0][0] + 1:
+        return len(notice), pairs[0][0], pairs[-1][0] + 1
+    places, mirrored = (_places(side) for side in (notice, notice[::-1]))
+    at = [i for i, word in enumerate(words) if word in places]
+    ends = np.searchsorted(at, np.add(at, 2 * len(notice) + 6)).tolist()
+    best, first, last = needed - 1, 0, 0
+    i = 0
+    while i < len(at) and best < len(notice):
+        matched = 0
+        if ends[i] - i > best:
+            matched, length = in_order([places[words[k]] for k in at[i : ends[i]]], len(notice))
+            if matched > best:
+                best, last = matched, i + length
+                first = last - in_order([mirrored[words[k]] for k in reversed(at[i:last])], len(notice))[1]
+            i = max(i + 1, bisect_left(ends, ends[i] + best - matched + 1))
+        else:
+            i += 1
+    return (best, at[first], at[last - 1] + 1) if last else (0, 0, 0)
+
+
+def _places(notice: list[bytes]) -> dict[bytes, int]:
+    """The positions of each word as bits of a number."""
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(notice):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def in_order(places: list[int], size: int) -> tuple[int, int]:
+    """Length of the longest common subsequence with a notice of ``size`` words, and how many words of the text it takes.
+
+    A zero bit in ``free`` is a place at which the subsequence grows; an addition
+    moves all of them at once, and its carry is a new one.
+    """
+    every = free = (1 << size) - 1
+    longest = taken = 0
+    for k, own in enumerate(places, 1):
+        moved = free + (free & own)
+        free = (moved | (free & ~own)) & every
+        if moved > every:
+            longest, taken = longest + 1, k
+    return longest, taken
 
 
 def align(text: list[bytes], notice: list[bytes]) -> list[tuple[int, int]]:
