@@ -15,30 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import folded_words
+from tillbook.llm.license_texts import NOTICES
 from tillbook.llm.symbols import row_chunks
 
-#: Published license notices, by SPDX identifier and form.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "MIT (full)": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-        "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software."
-    ),
-    "ISC (full)": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
-        "the above copyright notice and this permission notice appear in all copies."
-    ),
-    "Apache-2.0 (header)": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
-    ),
-}
 FOUND = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
 
@@ -46,8 +25,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
     """Find license notices in whole texts, whichever of their words were changed or have others between.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
-    per row ``doc_id``, ``license`` (the notice with the most matched words, null
-    if there is none), its ``coverage`` (matched share of the notice's words) and
+    per row ``doc_id``, ``license`` (the notice whose matched words most outnumber
+    its missing ones, null if there is none), its ``coverage`` (matched share of
+    the notice's words) and
     ``found``: every notice with coverage of at least ``least``, with the stretch
     of word positions that it spans.  Null and empty texts hold no notice.
     """
@@ -77,7 +57,11 @@ class NoticeSearch:
             np.add.at(self.counts[i], [self.terms[word] for word in notice], 1)
 
     def find(self, words: list[bytes]) -> list[dict]:
-        """Notices with enough coverage, the one with most matched words first, of equals the one with most coverage."""
+        """Notices with enough coverage, the best first.
+
+        A missing word counts against a notice, so a license that only adds a clause
+        to another does not win by stray words of the text around it.
+        """
         terms = np.fromiter(map(self.terms.get, words, repeat(0)), np.int64, len(words))
         shared = np.minimum(self.counts, np.bincount(terms, minlength=len(self.terms) + 1)).sum(axis=1)
         found = []
@@ -85,8 +69,8 @@ class NoticeSearch:
             name, notice = self.notices[i]
             matched, start, end = best_alignment(words, notice, int(self.needed[i]))
             if matched:
-                found.append((matched, {"license": name, "coverage": matched / len(notice), "start": start, "end": end}))
-        return [match for _, match in sorted(found, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["license"]))]
+                found.append((2 * matched - len(notice), {"license": name, "coverage": matched / len(notice), "start": start, "end": end}))
+        return [match for _, match in sorted(found, key=lambda x: (-x[0], x[1]["license"]))]
 
 
 def best_alignment(words: list[bytes], notice: list[bytes], needed: int) -> tuple[int, int, int]:
