@@ -17,6 +17,8 @@ from tillbook.llm.simhash_dedup import near_duplicates
 from tillbook.llm.source_mixing import mix_sources
 from tillbook.llm.tables import saved
 
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are probably good."""
@@ -29,24 +31,36 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own in ``ROW``, stored so that it stays the same; ids may be missing or repeated."""
+    return docs if ROW in docs.columns else saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The first document of each group of near copies; rows without id are kept."""
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle=3, distance=3)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near copies, one without id only if no other has any.
+
+    Adds the column ``ROW``, which later stages use and the last one drops.
+    """
+    docs = numbered(docs)
+    groups = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, distance=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = docs.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "component_id"), ROW).groupBy("component_id").agg(first)
+    return docs.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without a ten-word passage of any benchmark item."""
-    found = find_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), window=10)
-    leaks = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    found = find_passages(docs.select(F.col(ROW).alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"), window=10)
+    return docs.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents of the mix, with the words taken of each and their virtual time in the mix."""
-    plan = mix_sources(docs, weights=(5, 2, 1), share=1.5, repeats=2).where("taken > 0").select("doc_id", "size", "taken", "starts_at")
-    return docs.join(plan, "doc_id").select(*docs.columns, "size", "taken", "starts_at")
+    docs = numbered(docs)
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))  # so that documents without id keep their order in a rerun
+    plan = mix_sources(marked, weights=(5, 2, 1), share=1.5, repeats=2, keep=("_text_hash", ROW)).where("taken > 0")
+    return docs.join(plan.select(ROW, "size", "taken", "starts_at"), ROW).select(*docs.columns, "size", "taken", "starts_at").drop(ROW)
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from tillbook.llm.tables import saved, sent_whole_if_small
 SLOT_ROWS = 4_000
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2, keep: Sequence[str] = ()) -> DataFrame:
     """Decide how many words of each document a mix takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Sources in code point
@@ -26,13 +26,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     and ``starts_at`` (virtual time), one row per row, sorted by virtual time.
     The document in which the mix ends is taken in part, so every source meets
     its target to the word.  Null and empty texts have size 0 and are never
-    taken.  The order depends on ids and sizes alone, so reruns agree.
+    taken.  The order depends on ids and sizes alone, so reruns agree.  Columns
+    named in ``keep`` are returned too, and order rows with equal id and size.
 
     Running sums are kept in two steps, over slots of about ``SLOT_ROWS`` documents
     and inside each slot, so no source has to fit in one task.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", size.alias("size")), "document_sizes")
+    sized = saved(docs.select("doc_id", "source", size.alias("size"), *keep), "document_sizes")
     sources = source_targets(sized, weights, share, repeats).withColumn("slots", F.ceil(F.col("n_docs") / SLOT_ROWS))
     shuffled = F.xxhash64("doc_id", "size")
     placed = sized.join(sent_whole_if_small(sources.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).withColumns(
@@ -43,7 +44,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     slots = slots.select(
         F.col("source").alias("_slot_source"), F.col("_slot").alias("_slot_no"), F.coalesce(F.sum("_slot_size").over(earlier), F.lit(0)).alias("_before_slot")
     )
-    in_slot = Window.partitionBy("source", "_slot").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_slot = Window.partitionBy("source", "_slot").orderBy("_order", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_before_slot") + F.coalesce(F.sum("size").over(in_slot), F.lit(0))
     rounds = [
         F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - F.col("source_size") * i - F.col("_before")))
@@ -52,7 +53,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return (
         placed.join(slots, F.col("source").eqNullSafe(F.col("_slot_source")) & (F.col("_slot") == F.col("_slot_no")))
         .withColumn("_before", before)
-        .select("doc_id", "size", "source_size", "target", sum(rounds[1:], rounds[0]).cast("long").alias("taken"), (F.col("_before") / F.col("weight")).alias("starts_at"))
+        .select("doc_id", "size", "source_size", "target", sum(rounds[1:], rounds[0]).cast("long").alias("taken"), (F.col("_before") / F.col("weight")).alias("starts_at"), *keep)
         .orderBy("starts_at", "doc_id")
     )
 
