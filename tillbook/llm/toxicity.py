@@ -7,26 +7,31 @@ evaluated against a few landmark strings only (Nystroem), learned from text.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
+from sys import intern
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.logistic import Logistic, fit_logistic
+from tillbook.llm.tables import saved
 
 SAMPLE = 6_000  # labelled documents to learn from, at most
 SAMPLE_CHARS = 20_000  # longer ones are left out of the sample, never out of scoring
 ORDER, DECAY = 4, 0.75
-STEMS = 24  # landmarks, at most
+SEEN = 3  # toxic documents that a landmark occurs in, at least
 LETTERS = 9  # of a landmark, with the mark of a word's start
 PIECE = 24  # longer tokens are read as pieces that overlap by half
 ALIKE = 0.35  # tokens less like every landmark do not count
 CACHE = 400_000  # margins kept per task
 PART_CHARS = 4_000_000
+PART_VALUES = 1_000_000  # kernel values computed at once
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
@@ -73,10 +78,14 @@ class ToxicityModel:
 def pooled_likeness(texts: list[set[str]], landmarks: list[str], known: dict[str, np.ndarray | None]) -> tuple[np.ndarray, list[str | None]]:
     """Per text, the greatest and the summed likeness of its tokens to each landmark, and the token most like any."""
     unseen = [token for token in set().union(*texts) if token not in known]
-    values = np.minimum(kernel_values(unseen, landmarks) / np.maximum(np.diag(kernel_values(landmarks, landmarks)), 1e-9), 1)
+    own = np.maximum(np.diag(kernel_values(landmarks, landmarks)), 1e-9)
     known.update(dict.fromkeys(unseen))
-    for i in np.flatnonzero((values > ALIKE).any(axis=1)).tolist():
-        known[unseen[i]] = values[i]
+    step = max(1, PART_VALUES // len(landmarks))
+    for first in range(0, len(unseen), step):
+        part = unseen[first : first + step]
+        values = np.minimum(kernel_values(part, landmarks) / own, 1)
+        for i in np.flatnonzero((values > ALIKE).any(axis=1)).tolist():
+            known[part[i]] = values[i].copy()  # a view would keep the whole part
     pooled, worst = np.zeros((len(texts), 2 * len(landmarks))), [None] * len(texts)
     for i, tokens in enumerate(texts):
         alike = sorted(token for token in tokens if known[token] is not None)
@@ -126,7 +135,7 @@ def kernel_values(tokens: list[str], landmarks: list[str]) -> np.ndarray:
     lengths = np.array([len(token) for token in tokens])
     for length in np.unique(lengths[lengths >= ORDER]):
         same = np.flatnonzero(lengths == length)
-        for at in np.array_split(same, len(same) // 2000 + 1):
+        for at in np.array_split(same, len(same) * len(landmarks) // 48_000 + 1):
             letters = np.array([tokens[i] for i in at], f"<U{length}").view(np.int32).reshape(len(at), length)
             values[at] = _aligned(letters, marks).T
     return values
@@ -156,8 +165,9 @@ def _aligned(letters: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the ``SAMPLE`` labelled documents whose hashed ids come first."""
+    """Landmarks come from all labelled documents, their weights from the ``SAMPLE`` whose hashed ids come first."""
     marks = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).dropna().dropDuplicates(["_id"])
+    landmarks = telling_stems(docs.join(marks, F.col("doc_id") == F.col("_id")).select("text", "_toxic"))
     some = marks.orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE)
     rows = (
         docs.join(F.broadcast(some), F.col("doc_id") == F.col("_id"))
@@ -166,14 +176,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .toPandas()
         .sort_values("_id")
     )
-    texts = [text_tokens(text) for text in rows["text"]]
+    texts = [set(map(intern, text_tokens(text))) for text in rows.pop("text")]  # equal tokens share memory
     toxic = rows["_toxic"].to_numpy(int) > 0
-    return train(texts, toxic)
+    return train(texts, toxic, landmarks)
 
 
-def train(texts: list[set[str]], toxic: np.ndarray) -> ToxicityModel:
+def train(texts: list[set[str]], toxic: np.ndarray, landmarks: list[str]) -> ToxicityModel:
     bad, clean = ([t for t, y in zip(texts, toxic, strict=True) if y == side] for side in (True, False))
-    landmarks = telling_stems(bad, clean)
     if not landmarks or not clean:
         odds = float(np.log((len(bad) + 1) / (len(clean) + 1)))
         return ToxicityModel(["^"], np.zeros(2), 0.0, Logistic(np.zeros(1), np.ones(1), np.zeros(1), odds, odds))
@@ -183,7 +192,10 @@ def train(texts: list[set[str]], toxic: np.ndarray) -> ToxicityModel:
     words = sorted(f"^{word}" for word, y in zip(worst, toxic, strict=True) if y and word)
     words = [word for word in words if often[word] >= max(3, 0.05 * len(bad)) and not usual[word]]
     gapped = [word[: len(word) // 2 + 1] + "x" + word[len(word) // 2 + 1 :] for word in words[::4]]
-    alone, _ = pooled_likeness([{word} for word in words + gapped], landmarks, {})
+    # so is a landmark that no clean document comes close to, however few of the sampled ones hold it
+    near_clean = (pooled[~toxic, : len(landmarks)] > 0.9).any(axis=0)
+    pure = [mark for mark, near in zip(landmarks, near_clean, strict=True) if not near]
+    alone, _ = pooled_likeness([{word} for word in words + gapped + pure], landmarks, {})
     root = landmark_root(landmarks)
     plane, bias = support_vectors(np.concatenate([pooled, alone]) @ root, np.append(toxic, np.ones(len(alone), bool)))
     plane = root @ plane  # so that scoring needs kernel values only
@@ -203,48 +215,92 @@ def landmark_root(landmarks: list[str]) -> np.ndarray:
     return np.kron(np.eye(2), axes / np.sqrt(np.maximum(values, 0.01)) @ axes.T)
 
 
-def telling_stems(bad: list[set[str]], clean: list[set[str]]) -> list[str]:
-    """Strings of 4 to ``LETTERS`` letters that occur in toxic documents far more often than in clean ones.
+def telling_stems(labelled: DataFrame) -> list[str]:
+    """Strings of 4 to ``LETTERS`` letters that occur in toxic documents more often than chance explains.
 
-    A token that holds a chosen string no longer speaks for others.
+    ``labelled`` has ``text`` and ``_toxic``.  Tokens and their parts are counted
+    over all rows; only telling ones reach the driver.  The more words there are
+    to choose from, the more evidence each needs; their number has no limit.
     """
+    counts = saved(
+        labelled.mapInPandas(_token_counts, "token string, bad long, clean long").groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean")),
+        "token_counts",
+    )
+    bad, clean = labelled.agg(F.count_if(F.col("_toxic") > 0), F.count_if(F.col("_toxic") <= 0)).first()
+    if not bad or not clean:
+        return []
+    enough = max(5.0, log(max(1, counts.where(F.col("bad") >= SEEN).count())))
+    telling = F.col("bad") * clean > 2 * F.col("clean") * bad
+    grams = (
+        counts.select(F.explode(_grams(F.col("token"))).alias("gram"), F.when(telling, F.col("bad")).otherwise(0).alias("bad"), "clean")
+        .groupBy("gram")
+        .agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
+        .where((F.col("bad") >= SEEN) & (F.col("bad") * clean > F.col("clean") * bad))
+    )
+    n, m = F.col("bad"), F.col("clean")
+    surprise = n * F.log(n / (n + m) * (bad + clean) / bad) + F.when(m > 0, m * F.log(m / (n + m) * (bad + clean) / clean)).otherwise(0)
+    grams = saved(grams.where(surprise >= enough), "telling_parts")
+    holders = counts.where(telling).select("token", "bad", F.explode(_grams(F.col("token"))).alias("gram")).join(grams.select("gram"), "gram")
+    left = {row["token"]: row["bad"] for row in holders.select("token", "bad").distinct().toLocalIterator()}
+    return covering_stems(left, {row["gram"]: row["clean"] for row in grams.toLocalIterator()}, bad / (bad + clean), enough)
+
+
+def _token_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Toxic and clean documents that hold each token, one row per token and batch."""
+    for rows in batches:
+        sides: tuple[Counter, Counter] = (Counter(), Counter())
+        for text, toxic in zip(rows["text"], rows["_toxic"], strict=True):
+            sides[toxic <= 0].update(text_tokens(text or ""))
+        tokens = list(sides[0] | sides[1])
+        yield pd.DataFrame({"token": tokens, "bad": [sides[0][t] for t in tokens], "clean": [sides[1][t] for t in tokens]})
+
+
+def _grams(token: Column) -> Column:
+    """Distinct parts of 4, 5 and 6 letters."""
+
+    def parts(n: int) -> Column:
+        every = F.transform(F.sequence(F.lit(1), F.length(token) - (n - 1)), lambda i: F.substring(token, i, F.lit(n)))
+        return F.when(F.length(token) >= n, every).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.concat(parts(4), parts(5), parts(6)))
+
+
+def covering_stems(left: dict[str, int], seldom: dict[str, int], rate: float, enough: float) -> list[str]:
+    """The most telling part first; a token that holds a chosen one no longer speaks for others."""
 
     def grams(token: str) -> set[str]:
-        return {token[i : i + n] for n in (4, 5, 6) for i in range(len(token) - n + 1)}
+        return {token[i : i + n] for n in (4, 5, 6) for i in range(len(token) - n + 1)} & seldom.keys()
 
-    def count(texts: list[set[str]]) -> Counter:
-        return Counter(token for tokens in texts for token in tokens)
+    def rated(gram: str) -> tuple[float, int, str]:
+        n, m = often[gram], seldom[gram]
+        surprise = n * log(n / (n + m) / rate) + (m * log(m / (n + m) / (1 - rate)) if m else 0) if n > rate * (n + m) else 0.0
+        return -round(surprise, 6), -len(gram), gram
 
-    share = len(bad) / max(1, len(clean))
-    usual = count(clean)
-    left = {token: n for token, n in count(bad).items() if n > 2 * usual[token] * share}
     holders: dict[str, list[str]] = defaultdict(list)
     for token in left:
         for gram in grams(token):
             holders[gram].append(token)
     often = {gram: sum(left[token] for token in tokens) for gram, tokens in holders.items()}
-    often = {gram: n for gram, n in often.items() if n >= 3}
-    seldom: Counter = Counter()
-    for token, n in usual.items():
-        for gram in grams(token) & often.keys():
-            seldom[gram] += n
+    queue = [rated(gram) for gram in often]
+    heapq.heapify(queue)
     stems: list[str] = []
-    first = 0.0
-    while often and len(stems) < STEMS:
-        rated = {gram: n * np.log((n + 0.5) / (seldom[gram] * share + 0.5)) for gram, n in often.items()}
-        gram = max(rated, key=lambda g: (round(rated[g], 6), len(g), g))
-        first = first or rated[gram]
-        if rated[gram] < max(5.0, 0.04 * first):
-            break
+    while queue:
+        entry = heapq.heappop(queue)
+        gram = entry[2]
+        now = rated(gram)
+        if often[gram] < SEEN or -now[0] < enough:
+            continue
+        if now != entry:  # ratings only fall
+            heapq.heappush(queue, now)
+            continue
         tokens = [token for token in holders[gram] if token in left]
         whole = max(tokens, key=lambda t: (left[t], t))
         stems.append(whole[:LETTERS] if 2 * left[whole] > often[gram] else gram)
         for token in tokens:
-            for other in grams(token) & often.keys():
+            for other in grams(token):
                 often[other] -= left[token]
             del left[token]
-        often = {gram: n for gram, n in often.items() if n >= 3}
-    return stems
+    return list(dict.fromkeys(stems))
 
 
 def support_vectors(x: np.ndarray, positive: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
