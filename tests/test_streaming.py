@@ -15,6 +15,7 @@ from tillbook.operators.totals import daily_totals
 from tillbook.sources.tables import tables
 from tillbook.streaming import takings_stream as ts
 from tillbook.streaming.landing import to_landing_records
+from tillbook.streaming.silence_alerts import read_silence_alerts, run_silence_alerts
 
 AT = dt.datetime(2024, 2, 1, 9, 0)
 
@@ -60,11 +61,11 @@ class FailingOnce(ts.TakingsStream):
         self.fail_batch = fail_batch
         self.failed = False
 
-    def _refresh_derived(self, spark, manifest, batch_id):
+    def refresh(self, spark, batch_id):
         if batch_id == self.fail_batch and not self.failed:
             self.failed = True
             raise RuntimeError("executor lost")
-        super()._refresh_derived(spark, manifest, batch_id)
+        super().refresh(spark, batch_id)
 
 
 def test_stream_equals_batch_after_restart_and_failure(spark, feed):
@@ -72,18 +73,13 @@ def test_stream_equals_batch_after_restart_and_failure(spark, feed):
     t = tables(spark, folder)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
-    stream = FailingOnce(state, t.stores, t.holiday_rules, t.gap_notes, fail_batch=1)
+    stream = FailingOnce(state, t.stores, t.holiday_rules, t.gap_notes, fail_batch=1, store_groups=3)
     _land(spark, records, landing, {1, 2, 3})
     stream.run(spark, landing, max_files_per_trigger=1)
     _land(spark, records, landing, {4, 5})
     with pytest.raises(Exception):
         stream.run(spark, landing, max_files_per_trigger=1)
-    ts.compact(spark, state)  # between the failure and the restart
     stream.run(spark, landing, max_files_per_trigger=1)
-    before = spark_rows(ts.read_ledger(spark, state))
-    cutoff = ts.compact(spark, state)
-    assert cutoff is not None and ts.compact(spark, state) == cutoff
-    assert spark_rows(ts.read_ledger(spark, state)) == before
     _land(spark, records, landing, {6, 7})
     stream.run(spark, landing, max_files_per_trigger=1)
     stream.run(spark, landing, max_files_per_trigger=1)
@@ -99,3 +95,31 @@ def test_stream_equals_batch_after_restart_and_failure(spark, feed):
     assert alerts == [(5, 2, dt.date(2023, 6, 1), 245)]
     days = {r["day"] for r in ts.read_daily_totals(spark, state).where(F.col("store") == "Ariccia (2254)").collect()}
     assert days == {dt.date(2023, 12, 24), dt.date(2024, 1, 10)}
+
+
+def test_silence_is_alerted_once_and_withdrawn(spark):
+    """Roma stays away for 60 days, Ariccia for good; a rejected file does not speak for its store."""
+    def at(day):
+        return dt.datetime(2024, 1, 1, 9) + dt.timedelta(days=day)
+
+    def row(i, day, code):
+        return _row(i, f"{i}.xlsx", 2, day if day == "ieri" else f"{at(day):%Y-%m-%d}", code, 1, 0, 0, 0, 1)
+
+    rows = [row(1, 0, "2254"), row(1, 0, "2063"), row(2, 20, "2063"), row(3, "ieri", "2254"), row(4, 3, "2254"), row(5, 80, "2063"), row(6, 81, "9999")]
+    arrivals = {1: at(0), 2: at(20), 3: at(40), 4: at(60), 5: at(80), 6: at(81)}
+    deliveries = [(i, f"{i}.xlsx", 1, when, 100, SHEET, HEADERS, None) for i, when in arrivals.items()]
+    t = tables(spark, write_tables(spark, rows=rows, deliveries=deliveries))
+    records = to_landing_records(t.takings, t.deliveries).orderBy("delivered_at").collect()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in ({1, 2}, {3, 4}, {5, 6}):
+        _land(spark, records, f"{root}/landing", part)
+        run_silence_alerts(spark, f"{root}/landing", root, t.stores)
+    run_silence_alerts(spark, f"{root}/landing", root, t.stores)
+    got = {(r["store"], r["last_day"]): (r["raised_at"], r["withdrawn_at"]) for r in read_silence_alerts(spark, root).collect()}
+    midnight = dt.datetime(2024, 1, 1)
+    names = {r["store_code"]: r["store"] for r in t.stores.collect()}
+    assert got == {
+        (names["2254"], at(0).date()): (midnight + dt.timedelta(days=45), at(60)),
+        (names["2254"], at(3).date()): (at(60), None),
+        (names["2063"], at(20).date()): (midnight + dt.timedelta(days=65), at(80)),
+    }

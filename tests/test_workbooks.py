@@ -14,7 +14,9 @@ import pytest
 
 from tests.xlsx_writer import write_xlsx
 from tillbook.operators import ingest
+from tillbook.plans.ingest_jobs import load_workbook_files
 from tillbook.sources.workbooks import read_workbooks
+from tillbook.streaming.takings_stream import TakingsStream, read_ledger, read_quarantine
 
 SHEET = "Dettaglio Giornaliero"
 HEAD = ["Data", "Negozio", "Vendite (incl. shopper senza gift)", "Resi", "Gift Card", "Shopper",
@@ -111,3 +113,71 @@ def test_odd_files_do_not_stop_the_good_one(spark, tmp_path):
     assert errors["damaged.xlsx"] and errors["text.xlsx"] == "row 3: 'n.d.' is not an amount"
     rows = {(r["source_file"], r["row_no"]): r["sales"] for r in takings.collect()}
     assert all(rows["good.xlsx", n] == rows["no_positions.xlsx", n] == n - 1 for n in range(2, 41))
+
+
+class Exponent(float):
+    """A number that the workbook stores in exponent form."""
+
+    def __repr__(self):
+        return f"{float(self):.3E}"
+
+
+STORES = "store_code string, store string, opened_on date"
+
+
+def _table_of_files(spark, folder, files):
+    """Tables of raw workbooks and stores, from sheet rows by file name."""
+    rows = []
+    for i, (name, sheet) in enumerate(files.items()):
+        path = os.path.join(folder, name)
+        write_xlsx(path, {SHEET: [HEAD, *sheet]})
+        with open(path, "rb") as fh:
+            rows.append((i, name, fh.read()))
+    tables = os.path.join(folder, "tables")
+    spark.createDataFrame(rows, "file_id long, file_name string, content binary").write.parquet(f"{tables}/workbook_files.parquet")
+    spark.createDataFrame([("2063", "Roma (2063)", None)], STORES).write.parquet(f"{tables}/stores.parquet")
+    return tables
+
+
+def test_amounts_typed_as_text_reject_their_file(spark, tmp_path):
+    row = ["2024-01-05", 2063, 12.5, 0, 0, 0, 12.5]
+    tables = _table_of_files(spark, str(tmp_path), {"number.xlsx": [row], "text.xlsx": [row[:2] + ["12.50"] + row[3:], ["2024-01-06", *row[1:]]]})
+    assert [(r["ts"], r["sales"]) for r in load_workbook_files(spark, tables).collect()] == [(dt.datetime(2024, 1, 5), D("12.50"))]
+
+
+def test_whole_numbers_are_plain_digits(spark, tmp_path):
+    row = ["2024-01-05", Exponent(2063), Exponent(3e9), 0, 0, 0, 1, Exponent(1e15)]
+    ledger = load_workbook_files(spark, _table_of_files(spark, str(tmp_path), {"a.xlsx": [row]})).collect()
+    assert [(r["store"], r["sales"], r["extras"][0]["value"]) for r in ledger] == [("Roma (2063)", D("3000000000.00"), "1" + 15 * "0")]
+
+
+def test_day_first_dates(spark, tmp_path):
+    tables = _table_of_files(spark, str(tmp_path), {"a.xlsx": [["05/01/2024", 2063, 1, 0, 0, 0, 1]], "b.xlsx": [["25/01/2024", 2063, 1, 0, 0, 0, 1]]})
+    month_first, day_first = ([r["ts"] for r in load_workbook_files(spark, tables, day_first=d).orderBy("ts").collect()] for d in (False, True))
+    assert month_first == [dt.datetime(2024, 5, 1)]
+    assert day_first == [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 25)]
+
+
+def test_workbooks_dropped_into_a_folder_reach_the_ledger(spark, tmp_path):
+    folder, state = tmp_path / "in", str(tmp_path / "state")
+    stores = spark.createDataFrame([("2063", "Roma (2063)", None)], STORES)
+
+    def drop(number, name, *days):
+        (folder / f"v={number}").mkdir(parents=True, exist_ok=True)
+        write_xlsx(str(folder / f"v={number}" / name), {SHEET: [HEAD, *([day, 2063, 1, 0, 0, 0, 1] for day in days)]})
+
+    def ledger():
+        TakingsStream(state, stores, outputs=("ledger",)).run_workbooks(spark, str(folder), max_files_per_trigger=2)
+        return sorted(f"{r['ts']:%m-%d}" for r in read_ledger(spark, state).collect())
+
+    drop(1, "a.xlsx", "2024-01-01", "2024-02-01")
+    drop(2, "b.xlsx", "2024-02-01", "2024-03-01")
+    drop(3, "bad.xlsx", "ieri")
+    (folder / "v=3" / "damaged.xlsx").write_bytes(b"PK not a workbook")  # deliberately corrupted, made up for the test
+    assert ledger() == ["01-01", "02-01", "03-01"] == ledger()
+    drop(4, "a.xlsx", "2024-01-02")
+    (folder / "v=5").mkdir()
+    (folder / "v=5" / "b.xlsx").write_bytes(b"")  # an empty file replaces the good one
+    assert ledger() == ["01-02"] == ledger()
+    rejected = sorted((r["source_file"], r["version"], r["reason"]) for r in read_quarantine(spark, state).collect())
+    assert rejected == [("b.xlsx", 5, "decode_error"), ("bad.xlsx", 3, "bad_date"), ("damaged.xlsx", 3, "decode_error")]

@@ -68,12 +68,12 @@ def scan_workbooks(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     return takings.select(*RAW_ROW_COLUMNS).join(scanned, "delivery_id").select(*RAW_ROW_COLUMNS, "version")
 
 
-def bad_date_summary(takings: DataFrame) -> DataFrame:
+def bad_date_summary(takings: DataFrame, day_first: bool = False) -> DataFrame:
     """Per delivery with at least one unparsable date cell: how many and the first one.
 
     A partial aggregate over two columns, so the shuffle is one row per file.
     """
-    bad = takings.select("delivery_id", "row_no", "day_text").where(is_bad_day_text("day_text"))
+    bad = takings.select("delivery_id", "row_no", "day_text").where(is_bad_day_text("day_text", day_first))
     return bad.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("bad_rows"),
         F.min(F.struct("row_no", "day_text")).alias("first_bad"),
@@ -110,7 +110,7 @@ def rejection_verdicts(deliveries: DataFrame, bad: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_files(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
+def quarantine_files(takings: DataFrame, deliveries: DataFrame, day_first: bool = False) -> DataFrame:
     """Every ``.xlsx`` delivery, of any version, that must be rejected as a whole.
 
     Columns: delivery_id, source_file, version, reason, detail.  The first
@@ -118,7 +118,7 @@ def quarantine_files(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     bad_date.  Blank date cells reject nothing.
     """
     workbooks = deliveries.where(is_workbook())
-    return rejection_verdicts(workbooks, bad_date_summary(takings)).where(F.col("reason").isNotNull())
+    return rejection_verdicts(workbooks, bad_date_summary(takings, day_first)).where(F.col("reason").isNotNull())
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -142,14 +142,14 @@ def replace_by_file(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     return takings.select(*RAW_ROW_COLUMNS).join(current, "delivery_id", "left_semi")
 
 
-def accepted_deliveries(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
+def accepted_deliveries(takings: DataFrame, deliveries: DataFrame, day_first: bool = False) -> DataFrame:
     """Current deliveries that pass every whole-file check."""
     current = current_deliveries(deliveries)
-    verdicts = rejection_verdicts(current, bad_date_summary(takings))
+    verdicts = rejection_verdicts(current, bad_date_summary(takings, day_first))
     return verdicts.where(F.col("reason").isNull()).select("delivery_id", "source_file", "version")
 
 
-def type_rows(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
+def type_rows(takings: DataFrame, deliveries: DataFrame, day_first: bool = False) -> DataFrame:
     """Typed rows: ``ts`` parsed from the date cell, and the error that would reject the file.
 
     error is 'missing_column' when the delivery lacks a required header, else
@@ -158,10 +158,10 @@ def type_rows(takings: DataFrame, deliveries: DataFrame) -> DataFrame:
     headers = deliveries.select("delivery_id", "headers")
     error = (
         F.when(~has_required_headers(), F.lit("missing_column"))
-        .when(is_bad_day_text("day_text"), F.lit("bad_date"))
+        .when(is_bad_day_text("day_text", day_first), F.lit("bad_date"))
     )
     return takings.join(headers, "delivery_id", "left").select(
-        "delivery_id", "row_no", parse_day_text("day_text").alias("ts"), "store_code",
+        "delivery_id", "row_no", parse_day_text("day_text", day_first).alias("ts"), "store_code",
         "sales", "refunds", "gift_card", "shopper", "grand_total", error.alias("error"),
     )
 
@@ -179,14 +179,14 @@ def label_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     ).drop("_code", "_label")
 
 
-def accepted_rows(takings: DataFrame, deliveries: DataFrame, stores: DataFrame) -> DataFrame:
+def accepted_rows(takings: DataFrame, deliveries: DataFrame, stores: DataFrame, day_first: bool = False) -> DataFrame:
     """Typed, labelled rows of current accepted deliveries, before equal rows merge.
 
     Keeps ``delivery_id``, ``source_file`` and ``row_no`` for lineage.
     """
-    accepted = accepted_deliveries(takings, deliveries).select("delivery_id")
+    accepted = accepted_deliveries(takings, deliveries, day_first).select("delivery_id")
     rows = takings.select(*RAW_ROW_COLUMNS).join(accepted, "delivery_id", "left_semi")
-    typed = rows.withColumn("ts", parse_day_text("day_text"))
+    typed = rows.withColumn("ts", parse_day_text("day_text", day_first))
     return label_stores(typed, stores).select(
         "delivery_id", "source_file", "row_no", "store_code", *LEDGER_COLUMNS
     )
@@ -201,9 +201,10 @@ def dedup_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*LEDGER_COLUMNS).distinct()
 
 
-def build_ledger(takings: DataFrame, deliveries: DataFrame, stores: DataFrame) -> DataFrame:
+def build_ledger(takings: DataFrame, deliveries: DataFrame, stores: DataFrame, day_first: bool = False) -> DataFrame:
     """The ledger: one row per distinct takings row of current, accepted workbooks.
 
     Columns: store, ts, sales, refunds, gift_card, shopper, grand_total, extras.
+    Slash dates are read month first, or day first with ``day_first``.
     """
-    return dedup_rows(accepted_rows(takings, deliveries, stores))
+    return dedup_rows(accepted_rows(takings, deliveries, stores, day_first))

@@ -21,13 +21,13 @@ def extra_value(key: str) -> Column:
 def average_ticket(ledger: DataFrame) -> DataFrame:
     """Average sale per receipt per store and month; rows without a whole receipt count are ignored.
 
-    A number too large for an int is a typing error, not a count.
+    Counts are added as decimals, so neither a large one nor their sum overflows.
     """
     receipts_text = extra_value(RECEIPTS_KEY)
     rows = ledger.where(
         F.col("store").isNotNull() & F.col("ts").isNotNull() & F.col("sales").isNotNull()
     ).withColumn("_rt", receipts_text).where(F.col("_rt").rlike("^[0-9]+$"))
-    rows = rows.withColumn("_receipts", F.col("_rt").try_cast("int")).where(F.col("_receipts").isNotNull())
+    rows = rows.withColumn("_receipts", F.col("_rt").try_cast("decimal(28,0)")).where(F.col("_receipts").isNotNull())
     agg = rows.groupBy("store", month_start(to_day("ts")).alias("month")).agg(
         F.sum("sales").cast(TOTAL).alias("sales"), F.sum("_receipts").alias("receipts")
     )
@@ -36,4 +36,4 @@ def average_ticket(ledger: DataFrame) -> DataFrame:
         F.when(F.col("receipts") == 0, F.lit(None).cast("double")).otherwise(
             F.col("sales").cast("double") / F.col("receipts").cast("double")
         ),
-    )
+    ).withColumn("receipts", F.col("receipts").try_cast("bigint"))

@@ -92,9 +92,9 @@ def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_ledger(t.takings, t.deliveries, t.stores)
 
 
-def _store_ledger(takings: DataFrame, deliveries: DataFrame, stores: DataFrame) -> DataFrame:
-    ledger = ingest.build_ledger(takings, deliveries, stores)
-    rejects = ingest.quarantine_files(takings, deliveries)
+def _store_ledger(takings: DataFrame, deliveries: DataFrame, stores: DataFrame, day_first: bool = False) -> DataFrame:
+    ledger = ingest.build_ledger(takings, deliveries, stores, day_first)
+    rejects = ingest.quarantine_files(takings, deliveries, day_first)
     out = work_path(takings.sparkSession, "ledger")
     write_quarantine(rejects, out + "/quarantine")
     return write_ledger(ledger, out + "/ledger")
@@ -106,19 +106,20 @@ BUILD_LEDGER_SQL = (
 )
 
 
-def load_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_workbook_files(spark: SparkSession, tables_dir: str, day_first: bool = False) -> DataFrame:
     """Decode raw workbook files into a stored ledger; bad files are reported in the quarantine table beside it.
 
     Every file counts, also where names repeat, so its id becomes part of its name.
+    ``day_first`` reads text dates with slashes as dd/MM/yyyy.
     """
     raw = spark.read.parquet(f"{tables_dir}/workbook_files.parquet")
     files = raw.select(
         F.col("file_id").alias("delivery_id"),
         F.concat_ws("/", "file_id", "file_name").alias("source_file"),
-        F.lit(1).alias("version"),
+        F.lit(1).cast("long").alias("version"),
         F.lit(None).cast("timestamp").alias("delivered_at"),
         F.octet_length("content").cast("long").alias("size_bytes"),
         "content",
     )
     takings, deliveries = workbook_tables(files)
-    return _store_ledger(takings, deliveries, tables(spark, tables_dir).stores)
+    return _store_ledger(takings, deliveries, tables(spark, tables_dir).stores, day_first)
