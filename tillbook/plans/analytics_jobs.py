@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import approx, audit, forecasting, receipts
+from tillbook.operators import approx, audit, forecasting, history, level_shifts, nowcast, receipts
 from tillbook.operators.holidays import calendar_between
 from tillbook.operators.ledger_views import reported_days
 from tillbook.operators.totals import daily_totals
@@ -71,3 +71,30 @@ def impute_gap_takings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomalous_takings_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store days with unusual sales for their store, weekday and month."""
     return forecasting.anomalous_days(ledger(spark, tables_dir))
+
+
+def sales_level_shifts(spark: SparkSession, tables_dir: str, least_weeks: int = 8) -> DataFrame:
+    """Spells of steady weekly sales of every store, with the level before each."""
+    return level_shifts.sales_level_shifts(daily_totals(ledger(spark, tables_dir)), least_weeks)
+
+
+def nowcast_month_sales(spark: SparkSession, tables_dir: str, year: int = 2026, close_day: int = 5) -> DataFrame:
+    """Each month's sales as arrived by early next month, as estimated then and as known now."""
+    t = tables(spark, tables_dir)
+    return nowcast.nowcast_month_sales(history.rows_with_spans(t.takings, t.deliveries, t.stores), year, close_day)
+
+
+# Only the two measured columns; the estimate between them is the library's own.
+NOWCAST_MEASURED_SQL = with_ledger("""
+, months AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+known AS (
+  SELECT month, delivery_id FROM months JOIN deliveries ON delivered_at < month + INTERVAL 1 MONTH + INTERVAL 4 DAY
+  WHERE ends_with(source_file, '.xlsx')
+  QUALIFY row_number() OVER (PARTITION BY month, source_file ORDER BY version DESC, delivery_id DESC) = 1),
+arrived AS (
+  SELECT DISTINCT month, coalesce(s.store, p.store_code) AS store, p.ts, p.sales, p.refunds, p.gift_card, p.shopper, p.grand_total, p.extras
+  FROM parsed_rows p JOIN known k ON p.delivery_id = k.delivery_id AND date_trunc('month', p.ts) = k.month
+  JOIN file_verdicts v ON p.delivery_id = v.delivery_id AND v.reason IS NULL LEFT JOIN stores s ON p.store_code = s.store_code)
+SELECT month, CAST(coalesce((SELECT sum(sales) FROM arrived a WHERE a.month = m.month AND store IS NOT NULL), 0) AS DECIMAL(22,2)) AS arrived_sales,
+       CAST(coalesce((SELECT sum(sales) FROM ledger l WHERE date_trunc('month', l.ts) = m.month AND store IS NOT NULL), 0) AS DECIMAL(22,2)) AS final_sales
+FROM months m""")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import compare, ledger_views, totals
+from tillbook.operators import compare, ledger_views, retyped, sales_change, totals
 from tillbook.operators.holidays import holiday_calendar as build_calendar
 from tillbook.plans.common import accepted_rows, ledger
 from tillbook.plans.oracle_sql import with_ledger
@@ -341,3 +343,44 @@ months AS (
          CAST(sum(d.sales) AS DECIMAL(22,2)) AS sales, CAST(sum(p.sales) AS DECIMAL(22,2)) AS prior_sales
   FROM daily d JOIN daily p USING (store) WHERE p.day = d.day - 364 GROUP BY ALL)
 SELECT *, CASE WHEN prior_sales = 0 THEN 0 ELSE CAST(sales - prior_sales AS DOUBLE) / CAST(prior_sales AS DOUBLE) * 100 END AS growth FROM months""")
+
+
+def explain_sales_change(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    """The change of the chain's sales against the year before, by store, month and weekday."""
+    before, now = ((dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in (year - 1, year))
+    return sales_change.explain_sales_change(ledger(spark, tables_dir), before, now)
+
+
+EXPLAIN_SALES_CHANGE_SQL = with_ledger("""
+, marked AS (
+  SELECT store, CAST(ts AS DATE) AS day, month(ts) AS month, isodow(ts) AS weekday, sales,
+         ts BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-12-31' AS p1, ts BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31' AS p2
+  FROM ledger WHERE store IS NOT NULL AND ts IS NOT NULL),
+total AS (SELECT coalesce(sum(sales) FILTER (WHERE p2), 0) - coalesce(sum(sales) FILTER (WHERE p1), 0) AS total FROM marked),
+parts AS (
+  SELECT store, month, weekday,
+         CAST(coalesce(sum(sales) FILTER (WHERE p1), 0) AS DECIMAL(22,2)) AS p1_sales, CAST(coalesce(sum(sales) FILTER (WHERE p2), 0) AS DECIMAL(22,2)) AS p2_sales,
+         count(DISTINCT (store, day)) FILTER (WHERE p1) AS p1_days, count(DISTINCT (store, day)) FILTER (WHERE p2) AS p2_days
+  FROM marked WHERE p1 OR p2 GROUP BY CUBE (store, month, weekday))
+SELECT parts.*, p2_sales - p1_sales AS diff,
+       CASE WHEN total = 0 THEN 0.0 ELSE CAST(p2_sales - p1_sales AS DOUBLE) / CAST(total AS DOUBLE) * 100 END AS share
+FROM parts, total""")
+
+
+def retyped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows of one store and day that differ in a single digit of one amount."""
+    return retyped.retyped_rows(ledger(spark, tables_dir))
+
+
+# Amounts are compared character by character, each row with each other one of its store and day.
+RETYPED_ROWS_SQL = with_ledger("""
+, r AS (SELECT row_number() OVER () AS id, store, CAST(ts AS DATE) AS day, extras, sales, refunds, gift_card, shopper
+        FROM ledger WHERE store IS NOT NULL AND ts IS NOT NULL),
+pairs AS (
+  SELECT a.store, a.day, [a.sales, a.refunds, a.gift_card, a.shopper] AS x, [b.sales, b.refunds, b.gift_card, b.shopper] AS y
+  FROM r a JOIN r b ON a.store = b.store AND a.day = b.day AND a.extras IS NOT DISTINCT FROM b.extras AND a.id < b.id),
+changed AS (
+  SELECT *, list_filter([1, 2, 3, 4], lambda i: x[i] IS DISTINCT FROM y[i]) AS spots FROM pairs),
+one AS (SELECT store, day, spots[1] AS m, x[spots[1]] AS p, y[spots[1]] AS q, CAST(x[spots[1]] AS VARCHAR) AS s, CAST(y[spots[1]] AS VARCHAR) AS t FROM changed WHERE len(spots) = 1)
+SELECT store, day, ['sales', 'refunds', 'gift_card', 'shopper'][m] AS metric, least(p, q) AS low, greatest(p, q) AS high
+FROM one WHERE p IS NOT NULL AND q IS NOT NULL AND (p < 0) = (q < 0) AND length(s) = length(t) AND hamming(s, t) = 1""")

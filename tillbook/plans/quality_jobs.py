@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import deliveries as dl
-from tillbook.operators import history, quality
+from tillbook.operators import history, quality, recovery, store_codes
+from tillbook.plans.audit_jobs import AUDIT_CTES
 from tillbook.plans.common import accepted_rows, ledger
 from tillbook.plans.oracle_sql import PARSED_ROWS_CTE, with_ledger
 from tillbook.session import work_path
@@ -230,3 +231,38 @@ def same_day_multi_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 SAME_DAY_MULTI_ROWS_SQL = with_ledger("""
 SELECT store, CAST(ts AS DATE) AS day, count(*) AS rows, CAST(coalesce(sum(sales), 0) AS DECIMAL(22,2)) AS sales
 FROM ledger WHERE store IS NOT NULL AND ts IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""")
+
+
+def trace_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every missing day with the delivery that still holds its takings, if any does."""
+    t = tables(spark, tables_dir)
+    return recovery.trace_missing_days(t.takings, t.deliveries, t.stores)
+
+
+TRACE_MISSING_DAYS_SQL = with_ledger(AUDIT_CTES + """
+, held AS (
+  SELECT DISTINCT p.delivery_id, coalesce(s.store, p.store_code) AS store, CAST(p.ts AS DATE) AS day, p.ts, p.sales, p.refunds, p.gift_card, p.shopper, p.grand_total, p.extras
+  FROM parsed_rows p LEFT JOIN stores s ON p.store_code = s.store_code),
+found AS (
+  SELECT h.store, h.day, delivery_id, d.source_file, v.reason AS verdict, CAST(coalesce(sum(h.sales), 0) AS DECIMAL(22,2)) AS sales
+  FROM held h JOIN gaps USING (store, day) JOIN deliveries d USING (delivery_id) LEFT JOIN file_verdicts v USING (delivery_id)
+  GROUP BY h.store, h.day, delivery_id, d.source_file, v.reason, d.delivered_at
+  QUALIFY row_number() OVER (PARTITION BY h.store, h.day ORDER BY d.delivered_at DESC, delivery_id DESC) = 1)
+SELECT g.store, g.day,
+       CASE WHEN delivery_id IS NULL THEN 'no_data' WHEN NOT ends_with(source_file, '.xlsx') THEN 'ignored_name'
+            WHEN verdict IS NOT NULL THEN 'rejected' ELSE 'superseded' END AS reason, delivery_id, sales
+FROM gaps g LEFT JOIN found f ON g.store = f.store AND g.day = f.day""")
+
+
+def suggest_store_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores whose code is one typing error away from an unknown code of the ledger."""
+    return store_codes.suggest_store_codes(ledger(spark, tables_dir), tables(spark, tables_dir).stores)
+
+
+SUGGEST_STORE_CODES_SQL = with_ledger(AUDIT_CTES + """
+, unknown AS (SELECT DISTINCT store AS code FROM ledger WHERE store IS NOT NULL AND store NOT IN (SELECT store FROM stores)),
+pairs AS (SELECT code, s.store_code, s.store FROM unknown JOIN stores s ON damerau_levenshtein(code, s.store_code) = 1)
+SELECT code AS unknown_code, store_code, p.store, count(u.day) AS days, count(g.day) AS gap_days, count(r.day) AS shared_days
+FROM pairs p LEFT JOIN reported u ON u.store = code
+LEFT JOIN gaps g ON g.store = p.store AND g.day = u.day LEFT JOIN reported r ON r.store = p.store AND r.day = u.day
+GROUP BY ALL""")
