@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_passages
 from tillbook.llm.embedding_dedup import link_vectors
+from tillbook.llm.exact_dedup import deduplicate
 from tillbook.llm.license_scan import scan_licenses
 from tillbook.llm.line_dedup import remove_repeated_lines
+from tillbook.llm.merkle_manifest import folded_root, merkle_manifest, row_digest
 from tillbook.llm.quality import score_quality
 from tillbook.llm.simhash_dedup import near_duplicates
 from tillbook.llm.source_mixing import mix_sources
+from tillbook.llm.spelling_variants import count_words, spelling_variants
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.toxicity import score_toxicity
 from tillbook.llm.url_filter import judge_urls
@@ -95,3 +100,28 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """License notices in every document, with the share of each notice that was found."""
     return scan_licenses(_table(spark, tables, "documents"), least=0.8)
+
+
+def merkle_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """Proof of every document in the corpus manifest, tried on copies of which half lost their line breaks."""
+    docs = _table(spark, tables, "documents")
+    stripped = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, stripped).alias("received"))
+    manifest = merkle_manifest(leaves, F.col("leaf"), group="source", order="doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    proofs = manifest.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded_root(F.col("row.received"), F.col("proof")).alias("folded_root")
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def spelling_forms(spark: SparkSession, tables: str) -> DataFrame:
+    """Every frequent word of the corpus with its usual spelling; some words are misspelt on purpose."""
+    words = count_words(_table(spark, tables, "documents"), shortest=6, thinned=199).where("n >= 5")
+    return spelling_variants(words, ratio=5)
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that are equal but for white space, against a new index."""
+    return deduplicate(_table(spark, tables, "documents"), index=f"digest_index_{uuid.uuid4().hex}")
