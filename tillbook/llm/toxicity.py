@@ -11,8 +11,9 @@ import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 from math import log
-from sys import intern
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from tillbook.llm.logistic import Logistic, fit_logistic
 from tillbook.llm.tables import saved
 
 SAMPLE = 6_000  # labelled documents to learn from, at most
-SAMPLE_CHARS = 20_000  # longer ones are left out of the sample, never out of scoring
 ORDER, DECAY = 4, 0.75
 SEEN = 3  # toxic documents that a landmark occurs in, at least
 LETTERS = 9  # of a landmark, with the mark of a word's start
@@ -50,7 +50,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> Da
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, np.ndarray | None] = {}
         for texts in batches:
-            found = [x for part in _parts(texts) for x in model.judge(part, known)]
+            found = [x for at in _parts(texts) for x in model.judge(texts.iloc[at].tolist(), known)]
             yield pd.DataFrame(found, columns=["score", "worst"])
 
     return docs.select(F.col("doc_id"), score("text").alias("_found")).select(
@@ -78,8 +78,9 @@ class ToxicityModel:
 def pooled_likeness(texts: list[set[str]], landmarks: list[str], known: dict[str, np.ndarray | None]) -> tuple[np.ndarray, list[str | None]]:
     """Per text, the greatest and the summed likeness of its tokens to each landmark, and the token most like any."""
     unseen = [token for token in set().union(*texts) if token not in known]
-    own = np.maximum(np.diag(kernel_values(landmarks, landmarks)), 1e-9)
     known.update(dict.fromkeys(unseen))
+    unseen = possibly_alike(unseen, landmarks)
+    own = np.maximum(np.diag(kernel_values(landmarks, landmarks)), 1e-9)
     step = max(1, PART_VALUES // len(landmarks))
     for first in range(0, len(unseen), step):
         part = unseen[first : first + step]
@@ -96,12 +97,12 @@ def pooled_likeness(texts: list[set[str]], landmarks: list[str], known: dict[str
     return pooled, worst
 
 
-def _parts(texts: pd.Series) -> Iterator[list[str | None]]:
-    """Lists of texts with about ``PART_CHARS`` characters each."""
+def _parts(texts: pd.Series) -> Iterator[np.ndarray]:
+    """Places of texts with about ``PART_CHARS`` characters together."""
     sizes = texts.str.len().fillna(0).cumsum().to_numpy() // PART_CHARS
     for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes)) + 1):
         if len(at):
-            yield texts.iloc[at].tolist()
+            yield at
 
 
 def text_tokens(text: str) -> set[str]:
@@ -127,6 +128,34 @@ def text_tokens(text: str) -> set[str]:
     return {f"^{token}" for token in tokens if token}
 
 
+def possibly_alike(tokens: list[str], landmarks: list[str]) -> list[str]:
+    """Tokens whose letters allow a likeness above ``ALIKE`` to some landmark; the others cannot reach it.
+
+    A subsequence counts only if the token has all its letters, and then at most as
+    if they stood together, once for each way to choose among repeated letters.
+    A letter that occurs over three times breaks this rule, so such tokens stay.
+    """
+    if not tokens:
+        return []
+    letters = sorted(set().union(*landmarks))
+    text = np.array(tokens)
+    text = text.view(np.int32).reshape(len(tokens), -1)
+    times = np.stack([(text == ord(c)).sum(axis=1, dtype=np.int8) for c in letters], axis=1)
+    stays = (times > 3).any(axis=1)
+    for mark in landmarks:
+        own = sorted(set(mark))
+        most = np.zeros(1 << len(own))  # by the set of letters that a token has
+        for at in combinations(range(len(mark)), ORDER):
+            needed = sum(1 << own.index(c) for c in {mark[i] for i in at})
+            most[needed] += DECAY ** (at[-1] - at[0] + 1 + ORDER)
+        for i in range(len(own)):  # sums over all subsets
+            most.reshape(-1, 2, 1 << i)[:, 1] += most.reshape(-1, 2, 1 << i)[:, 0]
+        here = times[:, [letters.index(c) for c in own]]
+        value = max(float(kernel_values([mark], [mark])[0, 0]), 1e-9)
+        stays |= most[(here > 0) @ (1 << np.arange(len(own)))] * np.maximum(here, 1).prod(axis=1, dtype=float) > 0.999 * ALIKE * value
+    return [tokens[i] for i in np.flatnonzero(stays)]
+
+
 def kernel_values(tokens: list[str], landmarks: list[str]) -> np.ndarray:
     """Gap-weighted count of common subsequences of ``ORDER`` letters, for each token and landmark."""
     values = np.zeros((len(tokens), len(landmarks)), np.float32)
@@ -165,32 +194,39 @@ def _aligned(letters: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Landmarks come from all labelled documents, their weights from the ``SAMPLE`` whose hashed ids come first."""
+    """Landmarks come from all labelled documents, their weights from the ``SAMPLE`` whose hashed ids come first.
+
+    The sampled texts are read whole on the executors; only their kernel values
+    come back, so their length has no limit.
+    """
     marks = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).dropna().dropDuplicates(["_id"])
-    landmarks = telling_stems(docs.join(marks, F.col("doc_id") == F.col("_id")).select("text", "_toxic"))
+    labelled = docs.join(marks, F.col("doc_id") == F.col("_id")).select("_id", "text", "_toxic")
+    single = saved(one_of_copies(labelled), "one_of_copies")
+    landmarks, counts = telling_stems(labelled.join(single, "_id", "left_semi"))
+    if not landmarks:
+        odds = [log(side + 1) for side in labelled.agg(F.count_if(F.col("_toxic") > 0), F.count_if(F.col("_toxic") <= 0)).first()]
+        return ToxicityModel(["^"], np.zeros(2), 0.0, Logistic(np.zeros(1), np.ones(1), np.zeros(1), odds[0] - odds[1], odds[0] - odds[1]))
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, np.ndarray | None] = {}
+        for rows in batches:
+            for at in _parts(rows["text"]):
+                pooled, worst = pooled_likeness([text_tokens(text or "") for text in rows["text"].iloc[at]], landmarks, known)
+                yield pd.DataFrame({"_id": rows["_id"].iloc[at], "_toxic": rows["_toxic"].iloc[at], "pooled": list(pooled), "worst": worst})
+
     some = marks.orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE)
-    rows = (
-        docs.join(F.broadcast(some), F.col("doc_id") == F.col("_id"))
-        .where(F.length("text") <= SAMPLE_CHARS)
-        .select("_id", "text", "_toxic")
-        .toPandas()
-        .sort_values("_id")
-    )
-    texts = [set(map(intern, text_tokens(text))) for text in rows.pop("text")]  # equal tokens share memory
+    sampled = docs.select("doc_id", "text").join(F.broadcast(some), F.col("doc_id") == F.col("_id")).select("_id", "_toxic", "text")
+    rows = sampled.mapInPandas(pool, "_id long, _toxic int, pooled array<double>, worst string").toPandas().sort_values(["_id", "worst"])
     toxic = rows["_toxic"].to_numpy(int) > 0
-    return train(texts, toxic, landmarks)
-
-
-def train(texts: list[set[str]], toxic: np.ndarray, landmarks: list[str]) -> ToxicityModel:
-    bad, clean = ([t for t, y in zip(texts, toxic, strict=True) if y == side] for side in (True, False))
-    if not landmarks or not clean:
-        odds = float(np.log((len(bad) + 1) / (len(clean) + 1)))
-        return ToxicityModel(["^"], np.zeros(2), 0.0, Logistic(np.zeros(1), np.ones(1), np.zeros(1), odds, odds))
-    pooled, worst = pooled_likeness(texts, landmarks, {})
-    # a word that only toxic documents use, and often, is toxic as a sentence of its own, also with a letter put in
-    often, usual = (Counter(token for tokens in side for token in tokens) for side in (bad, clean))
-    words = sorted(f"^{word}" for word, y in zip(worst, toxic, strict=True) if y and word)
-    words = [word for word in words if often[word] >= max(3, 0.05 * len(bad)) and not usual[word]]
+    # a word that only toxic documents use, and often, is toxic as a sentence of its own
+    suspects = [f"^{word}" for word in sorted(set(rows["worst"][toxic].dropna()))]
+    bad = labelled.where(F.col("_toxic") > 0).count()
+    plain = counts.where((F.col("clean") == 0) & (F.col("bad") >= max(3, 0.05 * bad)) & F.col("token").isin(suspects))
+    return train(np.stack(rows["pooled"]), toxic, sorted(row["token"] for row in plain.select("token").collect()), landmarks)
+
+
+def train(pooled: np.ndarray, toxic: np.ndarray, words: list[str], landmarks: list[str]) -> ToxicityModel:
+    """Fit the machine to pooled rows, and to toxic ``words`` as sentences of their own, also with a letter put in."""
     gapped = [word[: len(word) // 2 + 1] + "x" + word[len(word) // 2 + 1 :] for word in words[::4]]
     # so is a landmark that no clean document comes close to, however few of the sampled ones hold it
     near_clean = (pooled[~toxic, : len(landmarks)] > 0.9).any(axis=0)
@@ -215,8 +251,8 @@ def landmark_root(landmarks: list[str]) -> np.ndarray:
     return np.kron(np.eye(2), axes / np.sqrt(np.maximum(values, 0.01)) @ axes.T)
 
 
-def telling_stems(labelled: DataFrame) -> list[str]:
-    """Strings of 4 to ``LETTERS`` letters that occur in toxic documents more often than chance explains.
+def telling_stems(labelled: DataFrame) -> tuple[list[str], DataFrame]:
+    """Landmarks and the counts they come from: strings of 4 to ``LETTERS`` letters that occur in toxic documents more often than chance explains.
 
     ``labelled`` has ``text`` and ``_toxic``.  Tokens and their parts are counted
     over all rows; only telling ones reach the driver.  The more words there are
@@ -228,8 +264,7 @@ def telling_stems(labelled: DataFrame) -> list[str]:
     )
     bad, clean = labelled.agg(F.count_if(F.col("_toxic") > 0), F.count_if(F.col("_toxic") <= 0)).first()
     if not bad or not clean:
-        return []
-    enough = max(5.0, log(max(1, counts.where(F.col("bad") >= SEEN).count())))
+        return [], counts
     telling = F.col("bad") * clean > 2 * F.col("clean") * bad
     grams = (
         counts.select(F.explode(_grams(F.col("token"))).alias("gram"), F.when(telling, F.col("bad")).otherwise(0).alias("bad"), "clean")
@@ -239,10 +274,35 @@ def telling_stems(labelled: DataFrame) -> list[str]:
     )
     n, m = F.col("bad"), F.col("clean")
     surprise = n * F.log(n / (n + m) * (bad + clean) / bad) + F.when(m > 0, m * F.log(m / (n + m) * (bad + clean) / clean)).otherwise(0)
-    grams = saved(grams.where(surprise >= enough), "telling_parts")
+    grams = saved(grams.withColumn("surprise", surprise), "parts")
+    enough = max(5.0, log(max(1, counts.where(F.col("bad") >= SEEN).count())))
+    grams = grams.where(F.col("surprise") >= enough)
     holders = counts.where(telling).select("token", "bad", F.explode(_grams(F.col("token"))).alias("gram")).join(grams.select("gram"), "gram")
     left = {row["token"]: row["bad"] for row in holders.select("token", "bad").distinct().toLocalIterator()}
-    return covering_stems(left, {row["gram"]: row["clean"] for row in grams.toLocalIterator()}, bad / (bad + clean), enough)
+    stems = covering_stems(left, {row["gram"]: row["clean"] for row in grams.toLocalIterator()}, bad / (bad + clean), enough)
+    return stems, counts
+
+
+def one_of_copies(labelled: DataFrame) -> DataFrame:
+    """``_id`` of one document of each group with the same label and the same smallest hash of five words in a row.
+
+    Copies and most near copies share it, unrelated texts hardly ever.  Counted
+    one by one, a text copied a thousand times would make all its words look telling.
+    """
+
+    @F.pandas_udf("long")
+    def smallest(texts: pd.Series) -> pd.Series:
+        words = ((text or "").encode().lower().split() for text in texts)
+        return pd.Series([min(crc32(b" ".join(w[i : i + 5])) for i in range(max(1, len(w) - 4))) for w in words])
+
+    return labelled.groupBy(smallest("text"), F.col("_toxic") > 0).agg(F.min("_id").alias("_id")).select("_id")
+
+
+def surprise_of(bad: int, clean: int, rate: float) -> float:
+    """Log-likelihood by which toxic documents are more frequent here than everywhere, 0 if they are not."""
+    if bad <= rate * (bad + clean):
+        return 0.0
+    return bad * log(bad / (bad + clean) / rate) + (clean * log(clean / (bad + clean) / (1 - rate)) if clean else 0)
 
 
 def _token_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -272,9 +332,7 @@ def covering_stems(left: dict[str, int], seldom: dict[str, int], rate: float, en
         return {token[i : i + n] for n in (4, 5, 6) for i in range(len(token) - n + 1)} & seldom.keys()
 
     def rated(gram: str) -> tuple[float, int, str]:
-        n, m = often[gram], seldom[gram]
-        surprise = n * log(n / (n + m) / rate) + (m * log(m / (n + m) / (1 - rate)) if m else 0) if n > rate * (n + m) else 0.0
-        return -round(surprise, 6), -len(gram), gram
+        return -round(surprise_of(often[gram], seldom[gram], rate), 6), -len(gram), gram
 
     holders: dict[str, list[str]] = defaultdict(list)
     for token in left:
