@@ -84,8 +84,10 @@ def near_words(words: DataFrame) -> DataFrame:
     overlap are its pivots, and an edit spares at least one.  Of two near words,
     the pivots of one therefore meet the prefix of the other.  The edit lies to one
     side of the spared bigram, so the bigram stands at the same place counted from
-    the start or from the end, and the text up to there is equal: both are part of
-    the join key, and the length is within one.
+    the start or from the end, and the text up to there is equal.  Of what lies
+    beyond, the edit leaves the first or the last half equal, and the lengths are
+    within one.  All this is in the join key, so that words which merely begin or end
+    alike, however many, are never compared with each other.
     """
     grams = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.struct(F.substring("word", i, F.lit(2)).alias("gram"), i.alias("at")))
     placed = words.select("word", "n", F.inline(grams))
@@ -100,15 +102,9 @@ def near_words(words: DataFrame) -> DataFrame:
     prefix = F.filter("grams", lambda g: F.struct(g["often"], g["gram"]) <= F.struct("last.often", "last.gram"))
     signed = saved(ranked.select("word", "n", prefix.alias("prefix"), pivots(F.slice("grams", 1, GRAMS)).alias("pivots")), "word_grams")
 
-    def keyed(places: Column) -> Column:
-        start = F.transform(places, lambda at: F.concat(F.lit("<"), F.substring("word", F.lit(1), at + 1)))
-        end = F.transform(places, lambda at: F.concat(F.lit(">"), F.substring("word", at, F.length("word"))))
-        return F.explode(F.concat(start, end))
-
-    left = signed.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.length("word").alias("size"), keyed(F.col("pivots")).alias("key"))
-    right = signed.select(F.col("word").alias("b"), F.col("n").alias("b_n"), keyed(F.transform("prefix", lambda g: g["at"])).alias("key"))
-    right = right.withColumn("size", F.explode(F.array(*(F.length("b") + i for i in (-1, 0, 1)))))
-    found = left.join(right, ["key", "size"]).where(F.levenshtein("a", "b", 1) == 1)
+    left = signed.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode(_shared_parts(F.col("pivots"), 1)).alias("key"))
+    right = signed.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.explode(_shared_parts(F.transform("prefix", lambda g: g["at"]), -1)).alias("key"))
+    found = left.join(right, "key").where(F.levenshtein("a", "b", 1) == 1)
     both = F.array(
         F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
         F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")),
@@ -116,6 +112,28 @@ def near_words(words: DataFrame) -> DataFrame:
     return found.select(F.inline(both)).distinct()
 
 
+def _shared_parts(places: Column, sign: int) -> Column:
+    """What a near word shares if it has the bigram at one of ``places`` and is as long, or one shorter or longer.
+
+    ``sign`` tells which of the two lengths comes first in the key.
+    """
+    word, size = F.col("word"), F.length("word")
+
+    def keys(at: Column, more: int, from_start: bool) -> Column:
+        equal = F.substring(word, F.lit(1), at + 1) if from_start else F.substring(word, at, size)
+        rest = F.substring(word, at + 2, size) if from_start else F.substring(word, F.lit(1), at - 1)
+        shorter = size + min(more, 0) - F.length(equal)  # what the shorter word has beyond the equal part
+        half = F.greatest(F.floor(shorter / 2), F.lit(0)).cast("int")
+        last = F.greatest(shorter - half, F.lit(0))
+        head = F.concat(F.lit(f"{'<' if from_start else '>'}{more * sign}"), equal)
+        return F.array(
+            F.concat_ws("|", head, F.lit("first"), F.substring(rest, F.lit(1), half)),
+            F.concat_ws("|", head, F.lit("last"), F.substring(rest, F.length(rest) - last + 1, last)),
+        )
+
+    return F.flatten(F.transform(places, lambda at: F.concat(*(keys(at, more, side) for more in (-1, 0, 1) for side in (True, False)))))
+
+
 def pivots(grams: Column) -> Column:
     """Places of the two bigrams without a common letter that are rarest together.
 
