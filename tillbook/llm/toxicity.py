@@ -10,8 +10,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, field
 from math import log
 from zlib import crc32
 
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.logistic import Logistic, fit_logistic
 from tillbook.llm.tables import saved
 
-SAMPLE = 6_000  # labelled documents to learn from, at most
+LABELLED = 40_000  # labelled documents to find landmarks in, at most
+SAMPLE = 6_000  # of these, to learn weights from, at most
 ORDER, DECAY = 4, 0.75
 SEEN = 3  # toxic documents that a landmark occurs in, at least
 LETTERS = 9  # of a landmark, with the mark of a word's start
@@ -48,7 +48,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> Da
 
     @F.pandas_udf("score double, worst string")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, np.ndarray | None] = {}
+        known = Known()
         for texts in batches:
             found = [x for at in _parts(texts) for x in model.judge(texts.iloc[at].tolist(), known)]
             yield pd.DataFrame(found, columns=["score", "worst"])
@@ -58,6 +58,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> Da
     )
 
 
+@dataclass
+class Known:
+    """Tokens already compared with the landmarks, and the likeness of those that resemble any."""
+
+    tokens: set[str] = field(default_factory=set)
+    alike: dict[str, np.ndarray] = field(default_factory=dict)
+
+
 @dataclass
 class ToxicityModel:
     landmarks: list[str]
@@ -65,33 +73,38 @@ class ToxicityModel:
     bias: float
     chance: Logistic  # from the distance to the plane to log-odds
 
-    def judge(self, texts: list[str | None], known: dict[str, np.ndarray | None]) -> list[tuple[float, str | None]]:
+    def judge(self, texts: list[str | None], known: Known) -> list[tuple[float, str | None]]:
         """Chance and most suspicious token of each text; ``known`` keeps kernel values from one call to the next."""
         tokens = [text_tokens(text or "") for text in texts]
-        if len(known) > CACHE:
-            known.clear()
+        if len(known.tokens) > CACHE:
+            known.tokens.clear()
+            known.alike.clear()
         pooled, worst = pooled_likeness(tokens, self.landmarks, known)
         odds = self.chance.log_odds((pooled @ self.plane + self.bias)[:, None])
         return list(zip((1 / (1 + np.exp(-odds))).tolist(), worst, strict=True))
 
 
-def pooled_likeness(texts: list[set[str]], landmarks: list[str], known: dict[str, np.ndarray | None]) -> tuple[np.ndarray, list[str | None]]:
+def pooled_likeness(texts: list[set[str]], landmarks: list[str], known: Known) -> tuple[np.ndarray, list[str | None]]:
     """Per text, the greatest and the summed likeness of its tokens to each landmark, and the token most like any."""
-    unseen = [token for token in set().union(*texts) if token not in known]
-    known.update(dict.fromkeys(unseen))
-    unseen = possibly_alike(unseen, landmarks)
+    unseen = list(set().union(*texts) - known.tokens)
+    known.tokens.update(unseen)
     own = np.maximum(np.diag(kernel_values(landmarks, landmarks)), 1e-9)
     step = max(1, PART_VALUES // len(landmarks))
     for first in range(0, len(unseen), step):
         part = unseen[first : first + step]
-        values = np.minimum(kernel_values(part, landmarks) / own, 1)
-        for i in np.flatnonzero((values > ALIKE).any(axis=1)).tolist():
-            known[part[i]] = values[i].copy()  # a view would keep the whole part
+        alike: set[str] = set()
+        for row, mark, most in zip(possibly_alike(part, landmarks), landmarks, own, strict=True):
+            some = [part[i] for i in np.flatnonzero(row)]
+            alike.update(some[i] for i in np.flatnonzero(kernel_values(some, [mark])[:, 0] > ALIKE * most))
+        found = sorted(alike)
+        for token, values in zip(found, np.minimum(kernel_values(found, landmarks) / own, 1), strict=True):
+            known.alike[token] = values.copy()  # a view would keep the whole part
     pooled, worst = np.zeros((len(texts), 2 * len(landmarks))), [None] * len(texts)
+    suspects = set(known.alike)
     for i, tokens in enumerate(texts):
-        alike = sorted(token for token in tokens if known[token] is not None)
+        alike = sorted(tokens & suspects)
         if alike:
-            likeness = np.stack([known[token] for token in alike])
+            likeness = np.stack([known.alike[token] for token in alike])
             pooled[i] = np.concatenate([likeness.max(axis=0), np.minimum((likeness**2).sum(axis=0), 3)])
             worst[i] = alike[int(likeness.max(axis=1).argmax())][1:]
     return pooled, worst
@@ -128,44 +141,43 @@ def text_tokens(text: str) -> set[str]:
     return {f"^{token}" for token in tokens if token}
 
 
-def possibly_alike(tokens: list[str], landmarks: list[str]) -> list[str]:
-    """Tokens whose letters allow a likeness above ``ALIKE`` to some landmark; the others cannot reach it.
+def possibly_alike(tokens: list[str], landmarks: list[str]) -> np.ndarray:
+    """For each landmark and token, whether its letters allow a likeness above ``ALIKE``; the others cannot reach it.
 
-    A subsequence counts only if the token has all its letters, and then at most as
-    if they stood together, once for each way to choose among repeated letters.
-    A letter that occurs over three times breaks this rule, so such tokens stay.
+    Each subsequence of the landmark counts once for every way to pick its letters
+    from the token, in any order, and as if they stood together there.
     """
     if not tokens:
-        return []
+        return np.zeros((len(landmarks), 0), bool)
     letters = sorted(set().union(*landmarks))
     text = np.array(tokens)
-    text = text.view(np.int32).reshape(len(tokens), -1)
-    times = np.stack([(text == ord(c)).sum(axis=1, dtype=np.int8) for c in letters], axis=1)
-    stays = (times > 3).any(axis=1)
-    for mark in landmarks:
-        own = sorted(set(mark))
-        most = np.zeros(1 << len(own))  # by the set of letters that a token has
-        for at in combinations(range(len(mark)), ORDER):
-            needed = sum(1 << own.index(c) for c in {mark[i] for i in at})
-            most[needed] += DECAY ** (at[-1] - at[0] + 1 + ORDER)
-        for i in range(len(own)):  # sums over all subsets
-            most.reshape(-1, 2, 1 << i)[:, 1] += most.reshape(-1, 2, 1 << i)[:, 0]
-        here = times[:, [letters.index(c) for c in own]]
-        value = max(float(kernel_values([mark], [mark])[0, 0]), 1e-9)
-        stays |= most[(here > 0) @ (1 << np.arange(len(own)))] * np.maximum(here, 1).prod(axis=1, dtype=float) > 0.999 * ALIKE * value
-    return [tokens[i] for i in np.flatnonzero(stays)]
+    text = np.ascontiguousarray(text.view(np.int32).reshape(len(tokens), -1).T)
+    times = {c: (text == ord(c)).sum(axis=0, dtype=np.float32) for c in letters}
+    possible = np.zeros((len(landmarks), len(tokens)), bool)
+    for row, mark in zip(possible, landmarks, strict=True):
+        most = np.zeros(len(tokens), np.float32)
+        begun = np.zeros((ORDER - 1, len(tokens)), np.float32)  # subsequences of 1, 2 ... letters so far
+        for c in mark:
+            most += times[c] * begun[-1]
+            begun[1:] += times[c] * begun[:-1]
+            begun[0] += times[c]
+            begun *= DECAY
+        own = max(float(kernel_values([mark], [mark])[0, 0]), 1e-9)
+        row[:] = most * DECAY ** (ORDER + 1) > 0.999 * ALIKE * own
+    return possible
 
 
 def kernel_values(tokens: list[str], landmarks: list[str]) -> np.ndarray:
     """Gap-weighted count of common subsequences of ``ORDER`` letters, for each token and landmark."""
     values = np.zeros((len(tokens), len(landmarks)), np.float32)
     width = max(map(len, landmarks), default=1)
-    marks = np.array([[ord(c) for c in mark.ljust(width, "\0")] for mark in landmarks], np.int32).reshape(-1, width).T[:, :, None]
+    marks = np.array([[ord(c) for c in mark.ljust(width, "\1")] for mark in landmarks], np.int32).reshape(-1, width).T[:, :, None]
     lengths = np.array([len(token) for token in tokens])
-    for length in np.unique(lengths[lengths >= ORDER]):
-        same = np.flatnonzero(lengths == length)
-        for at in np.array_split(same, len(same) * len(landmarks) // 48_000 + 1):
-            letters = np.array([tokens[i] for i in at], f"<U{length}").view(np.int32).reshape(len(at), length)
+    by_length = np.argsort(lengths, kind="stable")
+    by_length = by_length[lengths[by_length] >= ORDER]
+    for at in np.array_split(by_length, len(by_length) * len(landmarks) // 2_500 + 1):
+        if len(at):  # shorter tokens are filled up with zeros, which match nothing
+            letters = np.array([tokens[i] for i in at]).view(np.int32).reshape(len(at), -1)
             values[at] = _aligned(letters, marks).T
     return values
 
@@ -194,21 +206,22 @@ def _aligned(letters: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Landmarks come from all labelled documents, their weights from the ``SAMPLE`` whose hashed ids come first.
+    """Landmarks come from the ``LABELLED`` documents whose hashed ids come first, their weights from the first ``SAMPLE``.
 
     The sampled texts are read whole on the executors; only their kernel values
     come back, so their length has no limit.
     """
     marks = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic")).dropna().dropDuplicates(["_id"])
-    labelled = docs.join(marks, F.col("doc_id") == F.col("_id")).select("_id", "text", "_toxic")
+    marks = marks.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED)
+    labelled = docs.join(F.broadcast(marks), F.col("doc_id") == F.col("_id")).select("_id", "text", "_toxic")
     single = saved(one_of_copies(labelled), "one_of_copies")
-    landmarks, counts = telling_stems(labelled.join(single, "_id", "left_semi"))
+    landmarks, counts = telling_stems(labelled.join(F.broadcast(single), "_id", "left_semi"))
     if not landmarks:
         odds = [log(side + 1) for side in labelled.agg(F.count_if(F.col("_toxic") > 0), F.count_if(F.col("_toxic") <= 0)).first()]
         return ToxicityModel(["^"], np.zeros(2), 0.0, Logistic(np.zeros(1), np.ones(1), np.zeros(1), odds[0] - odds[1], odds[0] - odds[1]))
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, np.ndarray | None] = {}
+        known = Known()
         for rows in batches:
             for at in _parts(rows["text"]):
                 pooled, worst = pooled_likeness([text_tokens(text or "") for text in rows["text"].iloc[at]], landmarks, known)
@@ -231,7 +244,7 @@ def train(pooled: np.ndarray, toxic: np.ndarray, words: list[str], landmarks: li
     # so is a landmark that no clean document comes close to, however few of the sampled ones hold it
     near_clean = (pooled[~toxic, : len(landmarks)] > 0.9).any(axis=0)
     pure = [mark for mark, near in zip(landmarks, near_clean, strict=True) if not near]
-    alone, _ = pooled_likeness([{word} for word in words + gapped + pure], landmarks, {})
+    alone, _ = pooled_likeness([{word} for word in words + gapped + pure], landmarks, Known())
     root = landmark_root(landmarks)
     plane, bias = support_vectors(np.concatenate([pooled, alone]) @ root, np.append(toxic, np.ones(len(alone), bool)))
     plane = root @ plane  # so that scoring needs kernel values only
