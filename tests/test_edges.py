@@ -194,3 +194,5 @@ def test_receipt_count_that_fits_no_number_is_ignored(spark):
     rows = [(*row, [("Scontrini", "12345678901234567890")]), (*row, [("Scontrini", "4")])]
     got = average_ticket(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
     assert [(r["receipts"], r["avg_ticket"]) for r in got] == [(4, 2.5)]
+    rows = [(*row, [("Scontrini", "3000000000")]), (*row, [("Scontrini", "4")])]
+    assert [r["receipts"] for r in average_ticket(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()] == [3_000_000_004]

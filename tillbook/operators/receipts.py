@@ -21,15 +21,16 @@ def extra_value(key: str) -> Column:
 def average_ticket(ledger: DataFrame) -> DataFrame:
     """Average sale per receipt per store and month; rows without a whole receipt count are ignored.
 
-    Counts are added as decimals, so neither a large one nor their sum overflows.
+    A number too large for a bigint is a typing error, not a count; counts are added
+    as decimals, so their sum cannot overflow.
     """
     receipts_text = extra_value(RECEIPTS_KEY)
     rows = ledger.where(
         F.col("store").isNotNull() & F.col("ts").isNotNull() & F.col("sales").isNotNull()
     ).withColumn("_rt", receipts_text).where(F.col("_rt").rlike("^[0-9]+$"))
-    rows = rows.withColumn("_receipts", F.col("_rt").try_cast("decimal(28,0)")).where(F.col("_receipts").isNotNull())
+    rows = rows.withColumn("_receipts", F.col("_rt").try_cast("bigint")).where(F.col("_receipts").isNotNull())
     agg = rows.groupBy("store", month_start(to_day("ts")).alias("month")).agg(
-        F.sum("sales").cast(TOTAL).alias("sales"), F.sum("_receipts").alias("receipts")
+        F.sum("sales").cast(TOTAL).alias("sales"), F.sum(F.col("_receipts").cast("decimal(28,0)")).alias("receipts")
     )
     return agg.withColumn(
         "avg_ticket",
