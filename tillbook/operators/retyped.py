@@ -22,10 +22,11 @@ def retyped_rows(ledger: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("amount"), F.col(m).cast("string").alias("text"), others[m].alias("others"))
         for m in STORE_METRICS
     ]
+    digest = F.coalesce(F.sha2(F.to_json("extras", {"ignoreNullFields": "false"}), 256), F.lit("none"))
+    distinct = dated_rows(ledger).groupBy("store", "day", digest.alias("extras"), *STORE_METRICS).agg(F.count("*").alias("n"))
+    several = distinct.groupBy("store", "day", "extras").agg(F.count("*").alias("rows")).where("rows > 1")
     rows = (
-        dated_rows(ledger)
-        .groupBy("store", "day", F.sha2(F.to_json("extras", {"ignoreNullFields": "false"}), 256).alias("extras"), *STORE_METRICS)
-        .agg(F.count("*").alias("n"))
+        distinct.join(several, ["store", "day", "extras"], "left_semi")  # a row alone needs no masks
         .select("store", "day", "extras", "n", F.inline(F.array(*written)))
         .where("amount IS NOT NULL")
     )
