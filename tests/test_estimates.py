@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillbook.operators import approx, forecasting
 from tillbook.operators.compare import range_totals
-from tillbook.operators.components import connected_components
+from tillbook.operators.components import connected_components, with_lowest
 from tillbook.operators.deliveries import overlapping_file_groups
 from tillbook.operators.totals import daily_totals
 from tillbook.schema import LEDGER_SCHEMA
@@ -112,6 +113,19 @@ def test_long_chain_in_bad_order_is_one_component(spark):
     assert len(got) == 400 and {r["component"] for r in got} == {1}
 
 
+def test_edges_of_a_hub_stay_spread(spark):
+    """All but 3,000 of 43,000 edges share one end; the others are pairs."""
+    star = spark.range(1, 40_001, numPartitions=8).select(F.lit(0).cast("long").alias("to"), F.col("id").alias("node"))
+    pairs = spark.range(100_000, 106_000, 2, 8).select(F.col("id").alias("to"), (F.col("id") + 1).alias("node"))
+    edges = star.union(pairs)
+    sizes = connected_components(edges).groupBy("component").count().groupBy("count").agg(F.count("*").alias("groups")).collect()
+    assert {r["count"]: r["groups"] for r in sizes} == {40_001: 1, 2: 3_000}
+    turned = edges.select(F.col("to").alias("node"), F.col("node").alias("to"))
+    nearest = turned.groupBy("node").agg(F.min("to").alias("low"), F.count("*").alias("ends"))
+    tasks = with_lowest(turned, nearest, 43_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 43_000 and max(r["count"] for r in tasks) < 10_000
+
+
 def test_overlapping_files(spark):
     # Three files share rows pairwise (a-b, b-c), d shares nothing; e repeats a row of its own.
     def row(delivery, name, day, sales, store="S"):

@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 
 from tillbook.operators import history, ingest
+from tillbook.operators.ledger_views import reported_days
+from tillbook.plans.audit_jobs import quarterly_audit_cycle
 from tillbook.schema import LEDGER_COLUMNS
 
 TAKINGS = (
@@ -69,3 +71,31 @@ def test_restatement_compares_the_ledger_at_the_close_with_todays(delivered):
     assert [tuple(r) for r in got] == [
         ("Shop (S)", dt.date(2024, 1, 1), closed_rows, current_rows, closed_sales, current_sales, current_sales - closed_sales)
     ]
+
+
+def test_days_known_at_each_moment_are_those_of_a_ledger_built_then(delivered):
+    takings, deliveries, stores = delivered
+    moments = [dt.datetime(2024, 2, 12), *(dt.datetime(2024, 2, 13) + dt.timedelta(days=i) for i in range(7))]
+    got = history.reported_days_at(history.rows_with_spans(takings, deliveries, stores), moments).collect()
+    want = [{(r["store"], r["day"]) for r in reported_days(ingest.build_ledger(takings, deliveries.where(deliveries.delivered_at < m), stores)).collect()} for m in moments]
+    assert [{(r["store"], r["day"]) for r in got if r["known"][i]} for i in range(len(moments))] == want
+    assert len({frozenset(days) for days in want}) > 2
+
+
+def test_a_note_is_lost_once_its_day_was_reported(spark, tmp_path):
+    """The second delivery fills the gap of 3 January, the third withdraws the day again."""
+    header = (1, ["Dettaglio Giornaliero"], ["Data", "Negozio"], None)
+    deliveries = [(i, name, version, dt.datetime(2024, i + 1, 10), *header) for i, name, version in [(1, "a.xlsx", 1), (2, "b.xlsx", 1), (3, "b.xlsx", 2)]]
+    cells = [(1, "a.xlsx", 1), (1, "a.xlsx", 2), (1, "a.xlsx", 5), (2, "b.xlsx", 3), (3, "b.xlsx", 5)]
+    takings = [(i, name, row, f"2024-01-0{d}", "S", Decimal(1), None, None, None, None, []) for row, (i, name, d) in enumerate(cells, 2)]
+    made = {
+        "takings": (takings, TAKINGS),
+        "deliveries": (deliveries, DELIVERIES),
+        "stores": ([("S", "Shop (S)", dt.date(2024, 1, 1))], "store_code string, store string, opened_on date"),
+        "gap_notes": ([("Shop (S)", dt.date(2024, 1, 3), "flood")], "store string, day date, note string"),
+        "note_edits": ([(1, "Shop (S)", dt.date(2024, 1, 4), "strike", dt.datetime(2024, 3, 1))], "edit_id long, store string, day date, note string, edited_at timestamp_ntz"),
+    }
+    for name, (rows, schema) in made.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    saved = quarterly_audit_cycle(spark, str(tmp_path), ("2024-02-20", "2024-03-20", "2024-04-20")).collect()
+    assert sorted((r["cycle"], r["day"].day, r["note"]) for r in saved) == [(1, 3, "flood"), (1, 4, ""), (2, 4, "strike"), (3, 3, ""), (3, 4, "strike")]

@@ -23,7 +23,7 @@ from tillbook.operators.holidays import calendar_between, tag_holidays
 from tillbook.operators.ledger_views import last_reported_day, reported_days
 
 
-def audit_spans(ledger: DataFrame, stores: DataFrame, reported: DataFrame | None = None) -> DataFrame:
+def audit_spans(ledger: DataFrame | None, stores: DataFrame, reported: DataFrame | None = None) -> DataFrame:
     """store, opened_on, last_day, expected (days from opening to last report, 0 when reversed).
 
     With ``reported`` (the distinct reported days), the last day is taken
@@ -53,8 +53,12 @@ def missing_days(expected: DataFrame, reported: DataFrame) -> DataFrame:
 
 def gaps(ledger: DataFrame, stores: DataFrame) -> DataFrame:
     """The gaps of the audit, before notes and holidays."""
-    reported = reported_days(ledger)
-    return missing_days(expected_days(audit_spans(ledger, stores, reported)), reported)
+    return gaps_between(reported_days(ledger), stores)
+
+
+def gaps_between(reported: DataFrame, stores: DataFrame) -> DataFrame:
+    """The same from the distinct reported days."""
+    return missing_days(expected_days(audit_spans(None, stores, reported)), reported)
 
 
 def gap_records(gap_days: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ ledgers is read in one pass over the rows instead of one build per moment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.change import zero_if_null
 from tillbook.functions.dates import month_start, parse_day_text
 from tillbook.operators.ingest import bad_date_summary, is_workbook, label_stores, rejection_verdicts
+from tillbook.operators.ledger_views import dated_rows
 from tillbook.schema import DIFF, LEDGER_COLUMNS, RAW_ROW_COLUMNS
 
 
@@ -61,6 +65,22 @@ def change_feed(rows: DataFrame) -> DataFrame:
     return held.select(F.col("moment.delivery_id").alias("delivery_id"), change.alias("change"), *LEDGER_COLUMNS).where(F.col("change").isNotNull())
 
 
+def counted_at(moment: Column) -> Column:
+    """Whether a row of ``rows_with_spans`` was in the ledger just before ``moment``."""
+    superseded = F.col("superseded.delivered_at")
+    return (F.col("arrived.delivered_at") < moment) & (F.col("superseded").isNull() | (superseded >= moment))
+
+
+def reported_days_at(rows: DataFrame, moments: Sequence[dt.datetime | str]) -> DataFrame:
+    """store, day and ``known``: for each of ``moments``, whether the ledger had a row of that day by then.
+
+    ``rows`` are ``rows_with_spans``.  One partial aggregate serves all moments.
+    Days that no moment knows are left out.
+    """
+    known = [F.bool_or(counted_at(F.lit(moment).cast("timestamp_ntz"))) for moment in moments]
+    return dated_rows(rows).groupBy("store", "day").agg(F.array(*known).alias("known")).where(F.array_contains("known", True))
+
+
 def month_close_restatement(rows: DataFrame, close_day: int = 15) -> DataFrame:
     """Monthly sales per store as known at the month's close and as known now.
 
@@ -70,8 +90,7 @@ def month_close_restatement(rows: DataFrame, close_day: int = 15) -> DataFrame:
     dated = rows.where(F.col("store").isNotNull() & F.col("ts").isNotNull()).withColumn("month", month_start("ts"))
     closes = F.date_add(F.add_months("month", 1), close_day - 1).cast("timestamp_ntz")
     still = F.col("superseded").isNull()
-    at_close = (F.col("arrived.delivered_at") < closes) & (still | (F.col("superseded.delivered_at") >= closes))
-    distinct = dated.groupBy(*LEDGER_COLUMNS, "month").agg(F.bool_or(at_close).alias("closed"), F.bool_or(still).alias("current"))
+    distinct = dated.groupBy(*LEDGER_COLUMNS, "month").agg(F.bool_or(counted_at(closes)).alias("closed"), F.bool_or(still).alias("current"))
     totals = distinct.where("closed OR current").groupBy("store", "month").agg(
         F.count_if("closed").alias("closed_rows"),
         F.count_if("current").alias("current_rows"),

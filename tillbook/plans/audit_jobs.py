@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import audit, ingest
+from tillbook.operators import audit, history
 from tillbook.operators.holidays import holiday_calendar as build_calendar
 from tillbook.operators.ledger_views import reported_days as reported
 from tillbook.plans.common import ledger
@@ -256,14 +256,17 @@ CUT_OFFS = ("2026-04-01", "2026-07-01", "2026-10-01", "2027-01-09")
 
 
 def quarterly_audit_cycle(spark: SparkSession, tables_dir: str, cut_offs: tuple[str, ...] = CUT_OFFS) -> DataFrame:
-    """Audit at each cut-off with what had arrived by then, starting from the notes that the audit before saved."""
+    """Audit at each cut-off with what had arrived by then, starting from the notes that the audit before saved.
+
+    The takings are read once: the days known at each cut-off are stored, and every audit starts from them.
+    """
     t = tables(spark, tables_dir)
-    root = work_path(spark, "notes")
+    root = work_path(spark, "notes")  # names the shared folder for checkpoints too
+    days = history.reported_days_at(history.rows_with_spans(t.takings, t.deliveries, t.stores), cut_offs).checkpoint()
     saved, since = [], F.lit(True)
     for cycle, cut_off in enumerate(cut_offs, 1):
-        arrived = t.deliveries.where(F.col("delivered_at") < F.lit(cut_off).cast("timestamp_ntz"))
-        known = ingest.build_ledger(t.takings, arrived, t.stores)
-        current = audit.attach_notes(audit.gaps(known, t.stores), read_notes(spark, root, first=t.gap_notes))
+        known = days.where(F.col("known")[cycle - 1]).select("store", "day")
+        current = audit.attach_notes(audit.gaps_between(known, t.stores), read_notes(spark, root, first=t.gap_notes))
         edits = t.note_edits.where(since & (F.col("edited_at") < F.lit(cut_off).cast("timestamp_ntz")))
         since = F.col("edited_at") >= F.lit(cut_off).cast("timestamp_ntz")
         save_notes(audit.apply_note_edits(current, edits), root)
