@@ -27,22 +27,31 @@ LEAF = 1_000  # stretches up to this long are compared outright
 def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``, and group them.
 
-    ``vectors`` has ``vec_id`` and ``embedding`` (numbers, all of one length);
-    other columns are ignored.  Returns ``vec_id``, ``n_links`` (other vectors
+    ``vectors`` has ``vec_id`` and ``embedding`` (numbers); other columns are ignored.  Returns ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id reachable) and ``kept``
     (``vec_id = component_id``), one row per row.  Vectors that are null, zero, or
-    hold null or non-finite numbers link with nothing; so do rows without id.
+    hold null or non-finite numbers link with nothing; so do rows without id, and
+    vectors of another length than most, as they come from another model.
     Repeated rows of one id are one vector.
 
     A block pair returns counts and at most one edge per vector, never all pairs.
     """
     some = F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
-    doubles = vectors.where(some).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.size("embedding")
+    usual = vectors.where(some).groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    doubles = vectors.where(some & (length == (usual["length"] if usual else 0))).select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
+    )
+    # divided by the largest number first, so that no square leaves the range of a double
+    peak = F.array_max(F.transform("embedding", F.abs))
+    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
     usable = (
-        doubles.withColumn("norm", norm)
-        .where((F.col("norm") > 0) & (F.col("norm") < float("inf")))
-        .select("vec_id", F.transform("embedding", lambda x: x / F.col("norm")).alias("unit"))
+        doubles.withColumn("peak", peak)
+        .where((F.col("peak") > 0) & (F.col("peak") < float("inf")))
+        .select("vec_id", F.transform("embedding", lambda x: x / F.col("peak")).alias("scaled"))
+        .withColumn("norm", norm)
+        .where(F.col("norm").isNotNull())
+        .select("vec_id", F.transform("scaled", lambda x: x / F.col("norm")).alias("unit"))
         .dropDuplicates(["vec_id"])
     )
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9

@@ -36,17 +36,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path
     One narrow pass over the texts; rates are grouped aggregates.
     """
     marks = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("_good")).dropna().dropDuplicates(["_id"])
-    model = fit_evidence(docs, marks)
-    rates = site_rates(docs.join(marks, F.col("doc_id") == F.col("_id")).select(F.col(site).alias("_site"), F.col(path).alias("_path"), "_good"))
-    sites, paths, overall = rates
+    # the row travels as one column, so that its names never meet those used here
+    kept = [c for c in docs.columns if c not in ("quality", "good")]
+    rows = docs.select(F.struct(*kept).alias("doc"), "doc_id", "text", F.col(site).alias("site"), F.col(path).alias("path"))
+    model = fit_evidence(rows.select("doc_id", "text"), marks)
+    sites, paths, overall = site_rates(rows.join(marks, F.col("doc_id") == F.col("_id")).select(F.col("site").alias("_site"), F.col("path").alias("_path"), "_good"))
     odds = F.coalesce("_path_odds", "_site_odds", F.lit(overall)) + _evidence(model)(F.col("text").cast("binary"))
     return (
-        docs.join(sent_whole_if_small(paths), F.col(site).eqNullSafe(F.col("_site")) & F.col(path).eqNullSafe(F.col("_path")), "left")
+        rows.join(sent_whole_if_small(paths), F.col("site").eqNullSafe(F.col("_site")) & F.col("path").eqNullSafe(F.col("_path")), "left")
         .drop("_site", "_path")
-        .join(sent_whole_if_small(sites), F.col(site).eqNullSafe(F.col("_site")), "left")
+        .join(sent_whole_if_small(sites), F.col("site").eqNullSafe(F.col("_site")), "left")
         .withColumn("quality", 1 / (1 + F.exp(-odds)))
-        .withColumn("good", F.col("quality") >= least)
-        .select(*(c for c in docs.columns if c not in ("quality", "good")), "quality", "good")
+        .select("doc.*", "quality", (F.col("quality") >= least).alias("good"))
     )
 
 

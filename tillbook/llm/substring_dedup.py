@@ -23,7 +23,7 @@ from tillbook.session import work_path
 
 ROUNDS = 4  # symbols then span 3 words on average
 MIN_SPAN = 3  # shorter symbols recur by chance and prove little
-NO_ID = -(2**63)
+NO_ID = 2**62  # ids are above -2**62; the keys of rows without id lie below
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -34,9 +34,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     ``text``; other columns are ignored.  Returns ``doc_id``, ``text`` (the kept
     words, joined by one space), ``n_words`` and ``n_removed``, a row per row.
 
-    Null and empty texts have no words.  Rows without id come before all others;
-    rows that share an id count as one document that holds all their first
-    occurrences, so exact repeats of a row are not emptied.
+    Null and empty texts have no words.  Rows without id come before all others, in
+    an order that their texts decide.  Rows that share an id, or have none and equal
+    texts, count as one document that holds all their first occurrences, so exact
+    repeats of a row are not emptied.
 
     Every exchange holds names of bounded size: names seen once, and the
     document that owns each repeated window, come out of partial aggregates, so
@@ -46,7 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("key"),
+        F.coalesce(F.col("doc_id").cast("long"), -F.pmod(F.xxhash64("text"), F.lit(NO_ID)) - NO_ID).alias("key"),
         F.col("text").cast("binary").alias("text"),
     )
     once = (

@@ -19,7 +19,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], support: float = 0.001,
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row with a ``url``.
 
     The longest fitting rule decides, and its URLs are the labelled examples.  For
-    the other URLs, frequent combinations of host parts and first path segments
+    the other URLs, frequent combinations of host parts, path segments and query keys
     that go with one verdict in at least ``confidence`` of their examples decide,
     the surest first, then the one with most examples; else ``default`` does.
     Null URLs, and URLs without ``://``, have empty host and path.  Columns of
@@ -29,7 +29,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], support: float = 0.001,
     host = F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), UPPER, LOWER)
     path = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    named = pages.select(*kept, host.alias("host"), path.alias("path"))
+    # the row travels as one column, so that its names never meet those used here
+    named = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"), F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1).alias("query"))
     fixed = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule_host, rule_path in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((F.col("host") == rule_host) | F.endswith("host", F.lit("." + rule_host))) & F.startswith("path", F.lit(rule_path))
@@ -39,14 +40,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], support: float = 0.001,
     return (
         judged.join(sent_whole_if_small(learned.withColumnRenamed("_tokens", "_known")), F.col("_tokens") == F.col("_known"), "left")
         .withColumns({"rule": F.col("_fixed.rule"), "verdict": F.coalesce("_fixed.verdict", "_learned", F.lit(default))})
-        .select(*kept, "host", "path", "rule", "verdict")
+        .select("page.*", "host", "path", "rule", "verdict")
     )
 
 
 def _tokens() -> Column:
-    """Sorted distinct parts of the host, and the first path segment with its digits masked."""
-    segment = F.regexp_replace(F.regexp_extract("path", r"^/([^/]*)", 1), "[0-9]+", "#")
-    return F.array_sort(F.array_distinct(F.concat(F.transform(F.split("host", r"\."), lambda part: F.concat(F.lit("host:"), part)), F.array(F.concat(F.lit("path:"), segment)))))
+    """Sorted distinct parts of the host, path segments with their digits masked, and query keys."""
+    segments = F.split(F.regexp_replace(F.regexp_replace("path", "^/", ""), "[0-9]+", "#"), "/")
+    keys = F.transform(F.filter(F.split("query", "&"), lambda part: part != ""), lambda part: F.substring_index(part, "=", 1))
+    kinds = {"host:": F.split("host", r"\."), "path:": segments, "query:": keys}
+    return F.array_sort(F.array_distinct(F.concat(*(F.transform(parts, lambda part, kind=kind: F.concat(F.lit(kind), part)) for kind, parts in kinds.items()))))
 
 
 def mine_rules(judged: DataFrame, support: float, confidence: float) -> DataFrame:
