@@ -27,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without lines that repeat an earlier three-line passage."""
-    cut = remove_repeated_lines(docs, window=3)
+    cut = remove_repeated_lines(numbered(docs), window=3, row=ROW)
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
@@ -37,22 +37,19 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, one without id only if no other has any.
-
-    Adds the column ``ROW``, which later stages use and the last one drops.
-    """
-    docs = numbered(docs)
+    """The document with the smallest id of each group of near copies, one without id only if no other has any."""
+    columns, docs = docs.columns, numbered(docs)
     groups = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, distance=3)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
     kept = docs.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "component_id"), ROW).groupBy("component_id").agg(first)
-    return docs.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    return docs.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without a ten-word passage of any benchmark item."""
-    docs = numbered(docs)
+    columns, docs = docs.columns, numbered(docs)
     found = find_passages(docs.select(F.col(ROW).alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"), window=10)
-    return docs.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
+    return docs.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -73,8 +70,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    """Apply all stages to the table ``documents`` of a folder; its rows keep one number through all of them."""
+    docs = numbered(spark.read.parquet(f"{tables}/documents.parquet"))
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables), name.replace(" ", "_"))
     return docs
