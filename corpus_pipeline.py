@@ -26,8 +26,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, without lines that repeat an earlier three-line passage."""
-    cut = remove_repeated_lines(numbered(docs), window=3, row=ROW)
+    """All documents, without lines that repeat an earlier three-line passage.
+
+    Rows without a number are told apart by id and text, which saves a copy of the table.
+    """
+    cut = remove_repeated_lines(docs, window=3, row=ROW if ROW in docs.columns else None)
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
