@@ -171,3 +171,10 @@ def test_words_of_documents(spark, tmp_path):
     assert {r["word"]: r["n"] for r in queries.spelling_forms(spark, path).collect()} == want
     plain = {r["word"]: r["n"] for r in count_words(documents(spark, ["Missing missing mISSing it", None])).collect()}
     assert plain == {"missing": 3}
+
+
+def test_join_keys_of_words_are_never_broadcast(spark, capsys):
+    """Each word has dozens of keys, so their table is far larger than Spark's estimate of it."""
+    near_words(spark.createDataFrame([("spelling", 9), ("speling", 5)], "word string, n long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key" in plan and "Broadcast" not in plan

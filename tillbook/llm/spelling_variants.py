@@ -104,7 +104,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     left = signed.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode(_shared_parts(F.col("pivots"), 1)).alias("key"))
     right = signed.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.explode(_shared_parts(F.transform("prefix", lambda g: g["at"]), -1)).alias("key"))
-    found = left.join(right, "key").where(F.levenshtein("a", "b", 1) == 1)
+    # a word has dozens of keys, which Spark does not foresee: left to itself it may broadcast them all through the driver
+    found = left.join(right.hint("merge"), "key").where(F.levenshtein("a", "b", 1) == 1)
     both = F.array(
         F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
         F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")),
