@@ -115,3 +115,12 @@ def test_arrived_and_final_sales_match_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     found = analytics_jobs.nowcast_month_sales(spark, tables)
     assert_same(found, duck(tables), analytics_jobs.NOWCAST_MEASURED_SQL, ["month", "arrived_sales", "final_sales"])
+
+
+def _scans(frame, capsys):
+    frame.explain()
+    return capsys.readouterr().out.count("Scan ExistingRDD")
+
+
+def test_retyped_rows_compute_the_ledger_once(spark, capsys):
+    assert _scans(retyped_rows(_ledger(spark, [["a", DAY, D(1), None, None, None, None, None]])), capsys) == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.ledger_views import dated_rows
@@ -22,11 +22,13 @@ def retyped_rows(ledger: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.col(m).alias("amount"), F.col(m).cast("string").alias("text"), others[m].alias("others"))
         for m in STORE_METRICS
     ]
-    digest = F.coalesce(F.sha2(F.to_json("extras", {"ignoreNullFields": "false"}), 256), F.lit("none"))
-    distinct = dated_rows(ledger).groupBy("store", "day", digest.alias("extras"), *STORE_METRICS).agg(F.count("*").alias("n"))
-    several = distinct.groupBy("store", "day", "extras").agg(F.count("*").alias("rows")).where("rows > 1")
+    digest = F.coalesce(F.unhex(F.sha2(F.to_json("extras", {"ignoreNullFields": "false"}), 256)), F.lit(b""))
+    # dealt out once, by what the count and the window below have in common
+    dealt = dated_rows(ledger).select("store", "day", digest.alias("extras"), *STORE_METRICS).repartition("store", "day", "extras")
+    distinct = dealt.groupBy("store", "day", "extras", *STORE_METRICS).agg(F.count("*").alias("n"))
     rows = (
-        distinct.join(several, ["store", "day", "extras"], "left_semi")  # a row alone needs no masks
+        distinct.withColumn("rows", F.count("*").over(Window.partitionBy("store", "day", "extras")))
+        .where("rows > 1")  # a row alone needs no masks
         .select("store", "day", "extras", "n", F.inline(F.array(*written)))
         .where("amount IS NOT NULL")
     )
