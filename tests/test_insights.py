@@ -14,6 +14,7 @@ from tillbook.operators.level_shifts import sales_level_shifts, split_levels
 from tillbook.operators.nowcast import nowcast_month_sales
 from tillbook.operators.retyped import retyped_rows
 from tillbook.operators.store_codes import suggest_store_codes
+from tillbook.operators.totals import daily_totals, like_for_like
 from tillbook.plans import analytics_jobs
 from tillbook.schema import LEDGER_SCHEMA, STORE_METRICS
 
@@ -124,3 +125,10 @@ def _scans(frame, capsys):
 
 def test_retyped_rows_compute_the_ledger_once(spark, capsys):
     assert _scans(retyped_rows(_ledger(spark, [["a", DAY, D(1), None, None, None, None, None]])), capsys) == 1
+
+
+def test_like_for_like_computes_the_daily_totals_once(spark, capsys):
+    rows = [["a", DAY, D(1), None, None, None, None, None], ["a", DAY + dt.timedelta(days=364), D(3), None, None, None, None, None]]
+    growth = like_for_like(daily_totals(_ledger(spark, rows)))
+    assert _scans(growth, capsys) == 1
+    assert [(r["stores"], r["store_days"], r["sales"], r["prior_sales"]) for r in growth.collect()] == [(1, 1, D("3.00"), D("1.00"))]

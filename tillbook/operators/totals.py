@@ -145,10 +145,21 @@ def month_over_month(ledger: DataFrame) -> DataFrame:
 
 
 def like_for_like(daily: DataFrame) -> DataFrame:
-    """Monthly growth over store days that also have a row 364 days earlier, the same weekday a year before."""
-    earlier = daily.select("store", F.date_add("day", 364).alias("day"), F.col("sales").alias("_prior"))
+    """Monthly growth over store days that also have a row 364 days earlier, the same weekday a year before.
+
+    ``daily``: one row per store and day, as ``daily_totals`` returns them.
+    """
+    none = F.lit(None).cast(TOTAL)
+    # each day counts for itself and for the day a year later, so the daily totals are computed once and not joined with themselves
+    sides = F.array(
+        F.struct(F.col("day"), F.col("sales"), none.alias("_prior")),
+        F.struct(F.date_add("day", 364).alias("day"), none.alias("sales"), F.col("sales").alias("_prior")),
+    )
     months = (
-        daily.join(earlier, ["store", "day"])
+        daily.select("store", F.inline(sides))
+        .groupBy("store", "day")
+        .agg(F.max("sales").alias("sales"), F.max("_prior").alias("_prior"))
+        .where("sales IS NOT NULL AND _prior IS NOT NULL")
         .groupBy(month_start("day").alias("month"))
         .agg(
             F.countDistinct("store").alias("stores"), F.count(F.lit(1)).alias("store_days"),
