@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import assert_same, duck
+from tillbook.operators.ledger_views import list_stores
 from tillbook.operators.level_shifts import sales_level_shifts, split_levels
 from tillbook.operators.nowcast import nowcast_month_sales
 from tillbook.operators.retyped import retyped_rows
@@ -132,3 +133,13 @@ def test_like_for_like_computes_the_daily_totals_once(spark, capsys):
     growth = like_for_like(daily_totals(_ledger(spark, rows)))
     assert _scans(growth, capsys) == 1
     assert [(r["stores"], r["store_days"], r["sales"], r["prior_sales"]) for r in growth.collect()] == [(1, 1, D("3.00"), D("1.00"))]
+
+
+def test_first_places_need_no_sort_of_all_rows(spark, capsys):
+    rows = [("a", "f2", 1), ("a", "f1", 9), ("a", "f1", 7), ("b", "f1", 8), ("b", "f1", None), ("c", None, 3), (None, "f3", 2)]
+    listed = list_stores(spark.createDataFrame(rows, "store string, source_file string, row_no long"))
+    want = [("c", None, 3, 1), ("b", "f1", None, 2), ("a", "f1", 7, 3), (None, "f3", 2, 4)]
+    assert [tuple(r) for r in listed.orderBy("position").collect()] == want
+    listed.explain()
+    aggregates = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line]
+    assert " HashAggregate(" in aggregates[-1].replace("-", " ")  # the one that reads the rows
