@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start, parse_day_text
@@ -110,10 +108,10 @@ def duplicate_row_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_key_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+def _row_digest() -> Column:
+    """128 bits that stand for all columns of a row, nulls told apart from empty values."""
+    cells = F.struct(F.col("ts").cast("string").alias("ts"), *[c for c in ROW_IDENTITY if c != "ts"])
+    return F.unhex(F.md5(F.to_json(cells, {"ignoreNullFields": "false"})))
 
 
 def shared_row_links(rows: DataFrame) -> DataFrame:
@@ -121,13 +119,13 @@ def shared_row_links(rows: DataFrame) -> DataFrame:
 
     Each row value links every delivery holding it to the smallest such
     delivery (a star, not all pairs), which keeps the edge count linear in the
-    number of (row value, delivery) pairs.
+    number of (row value, delivery) pairs.  Digests stand for the rows, so a task
+    holds a few bytes per row however wide it is, and one exchange by digest
+    serves all steps.
     """
-    pairs = rows.select("delivery_id", *ROW_IDENTITY).distinct()
-    shared = pairs.groupBy(*ROW_IDENTITY).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("delivery_id").alias("anchor")
-    ).where(F.col("_n") >= 2).drop("_n")
-    links = _null_safe_key_join(pairs, shared, ROW_IDENTITY)
+    pairs = rows.select("delivery_id", _row_digest().alias("_row")).distinct().repartition("_row")
+    shared = pairs.groupBy("_row").agg(F.min("delivery_id").alias("anchor"), F.max("delivery_id").alias("_last")).where("anchor != _last")
+    links = pairs.join(shared.select("_row", "anchor"), "_row")
     return links.where(F.col("delivery_id") != F.col("anchor")).select("delivery_id", "anchor").distinct()
 
 
