@@ -5,6 +5,22 @@ from decimal import Decimal
 
 
 from tillbook.operators.deliveries import shared_row_links
+from tillbook.operators.ledger_views import reported_days
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _days(spark, *days):
+    return spark.createDataFrame([("A", dt.datetime.fromisoformat(day), 1) for day in days], "store string, ts timestamp_ntz, sales int")
+
+
+def test_reported_days_are_gathered_by_month(spark):
+    rows = _days(spark, "2024-02-29", "2024-02-29T10:00:00", "2024-01-31", "2024-03-01", "1999-12-31")
+    days = reported_days(rows.distinct())
+    assert sorted(str(r["day"]) for r in days.collect()) == ["1999-12-31", "2024-01-31", "2024-02-29", "2024-03-01"]
+    assert "bit_or" in _plan(days) and _plan(days).count("Aggregate") == 1
 
 
 def test_files_are_linked_by_digests_that_tell_nulls_apart(spark):
