@@ -4,8 +4,12 @@ import datetime as dt
 from decimal import Decimal
 
 
+from tests.golden import _row, write_tables
 from tillbook.operators.deliveries import shared_row_links
+from tillbook.operators.forecasting import impute_gap_takings
 from tillbook.operators.ledger_views import reported_days
+from tillbook.plans.common import ledger
+from tillbook.sources.tables import tables
 
 
 def _plan(frame):
@@ -35,3 +39,11 @@ def test_files_are_linked_by_digests_that_tell_nulls_apart(spark):
     links = shared_row_links(frame)
     assert [tuple(r) for r in links.collect()] == [(3, 1)]
     assert "extras" not in _plan(links).split("Join Inner")[0]
+
+
+def test_gap_estimates_compute_the_daily_totals_once(spark):
+    t = tables(spark, write_tables(spark, rows=[_row(1, "a.xlsx", 2, "2024-01-10", "2254", 10, 0, 0, 0, 10)]))
+    gaps = spark.createDataFrame([("A", dt.date(2024, 1, 3))], "store string, day date")
+    calendar = spark.createDataFrame([], "day date, holiday string")
+    plan = _plan(impute_gap_takings(gaps, ledger(spark, t.folder), t.holiday_rules, calendar=calendar))
+    assert sum("Aggregate [" in line and "extras" in line for line in plan.splitlines()) == 1

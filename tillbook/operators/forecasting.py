@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_weekday
@@ -74,30 +74,37 @@ def impute_gap_takings(
 ) -> DataFrame:
     """Estimated takings of each missing day: the mean of the same weekday up to ``weeks`` weeks either side.
 
-    Candidate neighbours are the 2 x ``weeks`` dates at multiples of seven
-    days, joined on equality with the daily totals.  ``method`` says how an
+    The gaps are put among the daily totals of their store and weekday, where a
+    window sees both the neighbours and the whole history, so the totals are
+    computed and exchanged once and not joined.  ``method`` says how an
     estimate came about: ``near_weeks``; ``weekday_mean``, the weekday's mean over
     the store's whole history, where no neighbour reported; ``closed_weekday``
     (0), a weekday on which it never did.  The holiday name is kept, since a closure
     on a holiday is usually expected; pass ``calendar`` (holidays covering the
     gap days) to avoid looking the days up from the estimates.
     """
-    daily = daily_totals(ledger)
-    offsets = [7 * k for k in range(-weeks, weeks + 1) if k != 0]
-    cand = gaps.select("store", "day").distinct().select(
-        "store", "day", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_off")
-    ).withColumn("_nday", F.date_add("day", F.col("_off")))
-    nb = daily.select(F.col("store").alias("_s"), F.col("day").alias("_nd"), *PERIOD_METRICS)
-    joined = cand.join(nb, (F.col("store") == F.col("_s")) & (F.col("_nday") == F.col("_nd")), "left")
-    est = joined.groupBy("store", "day").agg(
-        F.count("_nd").alias("neighbours"),
-        *[F.avg(F.col(m).cast("double")).alias(f"_near_{m}") for m in PERIOD_METRICS],
-    ).withColumn("_weekday", iso_weekday("day"))
-    usual = daily.groupBy("store", iso_weekday("day").alias("_weekday")).agg(
-        F.count(F.lit(1)).alias("_reports"), *[F.avg(F.col(m).cast("double")).alias(f"_usual_{m}") for m in PERIOD_METRICS]
+    daily = daily_totals(ledger).select("store", "day", F.lit(False).alias("_gap"), *[F.col(m).cast("double").alias(m) for m in PERIOD_METRICS])
+    missing = gaps.select("store", "day", F.lit(True).alias("_gap")).distinct()
+    days = daily.unionByName(missing, allowMissingColumns=True).withColumn("_weekday", iso_weekday("day"))
+    weekday = Window.partitionBy("store", "_weekday")
+    by_day = weekday.orderBy(F.unix_date("day"))
+    before, after = by_day.rangeBetween(-7 * weeks, -1), by_day.rangeBetween(1, 7 * weeks)
+    reports = F.count(PERIOD_METRICS[0])
+
+    def near(metric: str) -> Column:
+        total = F.coalesce(F.sum(metric).over(before), F.lit(0.0)) + F.coalesce(F.sum(metric).over(after), F.lit(0.0))
+        return F.try_divide(total, F.col("neighbours"))
+
+    est = (
+        days.withColumn("neighbours", reports.over(before) + reports.over(after))
+        .select(
+            "store", "day", "_gap", "neighbours", reports.over(weekday).alias("_reports"),
+            *[near(m).alias(f"_near_{m}") for m in PERIOD_METRICS], *[F.avg(m).over(weekday).alias(f"_usual_{m}") for m in PERIOD_METRICS],
+        )
+        .where("_gap")
     )
-    method = F.when(F.col("neighbours") > 0, "near_weeks").when(F.col("_reports").isNotNull(), "weekday_mean").otherwise("closed_weekday")
-    return tag_holidays(est.join(usual, ["store", "_weekday"], "left"), rules, calendar=calendar).select(
+    method = F.when(F.col("neighbours") > 0, "near_weeks").when(F.col("_reports") > 0, "weekday_mean").otherwise("closed_weekday")
+    return tag_holidays(est, rules, calendar=calendar).select(
         "store", "day", "holiday", "neighbours", method.alias("method"),
         *[F.round(F.coalesce(f"_near_{m}", f"_usual_{m}", F.lit(0.0)), 2).alias(f"est_{m}") for m in PERIOD_METRICS],
     )
