@@ -5,6 +5,7 @@ from decimal import Decimal
 
 
 from tests.golden import _row, write_tables
+from tillbook.operators.compare import compare_stores
 from tillbook.operators.deliveries import shared_row_links
 from tillbook.operators.forecasting import impute_gap_takings
 from tillbook.operators.ledger_views import reported_days
@@ -27,6 +28,13 @@ def test_reported_days_are_gathered_by_month(spark):
     assert "bit_or" in _plan(days) and _plan(days).count("Aggregate") == 1
 
 
+def test_rows_outside_the_dates_asked_are_left_out_before_rows_merge(spark):
+    t = tables(spark, write_tables(spark, rows=[_row(1, "a.xlsx", 2, "2024-01-10", "2254", 10, 0, 0, 0, 10)]))
+    plan = _plan(compare_stores(ledger(spark, t.folder), t.store_selections))
+    merge = next(line for line in plan.splitlines() if "Aggregate [" in line and "grand_total" in line and "extras" in line)
+    assert "_from" in plan.split(merge)[1]
+
+
 def test_files_are_linked_by_digests_that_tell_nulls_apart(spark):
     cells = "store string, ts timestamp_ntz, sales decimal(12,2), refunds decimal(12,2), gift_card decimal(12,2), shopper decimal(12,2), grand_total decimal(12,2), extras array<struct<key:string,value:string>>"
     at = dt.datetime(2024, 1, 1, 0, 0, 0, 1)

@@ -32,10 +32,14 @@ def range_totals(ledger: DataFrame, ranges: DataFrame, metrics=PERIOD_METRICS) -
 
     Both ends of a range are looked up in ``running_totals`` by store and day.
     A date before the store's history finds nothing and counts 0; one after it
-    is moved to the day that follows the last.
+    is moved to the day that follows the last.  Rows outside the dates that are
+    asked of their store cancel out, so they are left out from the start.
     """
+    asked = ranges.where(F.col("start") <= F.col("end")).groupBy(F.col("store").alias("_store")).agg(F.min("start").alias("_from"), F.max("end").alias("_to"))
+    within = (F.col("store") == F.col("_store")) & in_closed_range("ts", F.col("_from"), F.col("_to"))
+    ledger = ledger.join(F.broadcast(asked), within, "left_semi")  # one row per store
     running = running_totals(ledger, metrics)
-    ends = running.groupBy("store").agg(F.max("day").alias("_end"))
+    ends = ledger.groupBy("store").agg(F.date_add(to_day(F.max("ts")), 1).alias("_end"))
     lookups = (
         ranges.where(F.col("start") <= F.col("end"))
         .join(ends, "store")
