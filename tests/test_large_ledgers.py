@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from tests.golden import _row, write_tables
+from tillbook.functions.dates import is_bad_day_text, parse_day_text
 from tillbook.operators.compare import compare_stores
 from tillbook.operators.deliveries import shared_row_links
 from tillbook.operators.forecasting import impute_gap_takings
@@ -55,3 +57,10 @@ def test_gap_estimates_compute_the_daily_totals_once(spark):
     calendar = spark.createDataFrame([], "day date, holiday string")
     plan = _plan(impute_gap_takings(gaps, ledger(spark, t.folder), t.holiday_rules, calendar=calendar))
     assert sum("Aggregate [" in line and "extras" in line for line in plan.splitlines()) == 1
+
+
+def test_dates_with_and_without_white_space(spark):
+    texts = ["2024-01-31", " 2024-01-31\n", "2024-01-31\n", "2024-01-31 ", "2024-13-01", "01/31/2024 10:00:00", " ", None, "x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day_text("t").alias("ts"), F.coalesce(is_bad_day_text("t"), F.lit(False)).alias("bad"))
+    day = dt.datetime(2024, 1, 31)
+    assert [tuple(r) for r in rows.collect()] == [(day, False)] * 4 + [(None, True), (day.replace(hour=10), False), (None, False), (None, False), (None, True)]
