@@ -83,25 +83,30 @@ def impute_gap_takings(
     on a holiday is usually expected; pass ``calendar`` (holidays covering the
     gap days) to avoid looking the days up from the estimates.
     """
-    daily = daily_totals(ledger).select("store", "day", F.lit(False).alias("_gap"), *[F.col(m).cast("double").alias(m) for m in PERIOD_METRICS])
-    missing = gaps.select("store", "day", F.lit(True).alias("_gap")).distinct()
+    daily = daily_totals(ledger).select("store", "day", F.lit(False).alias("_gap"), *PERIOD_METRICS)
+    missing = gaps.select("store", "day", F.lit(True).alias("_gap"))
     days = daily.unionByName(missing, allowMissingColumns=True).withColumn("_weekday", iso_weekday("day"))
     weekday = Window.partitionBy("store", "_weekday")
     by_day = weekday.orderBy(F.unix_date("day"))
-    before, after = by_day.rangeBetween(-7 * weeks, -1), by_day.rangeBetween(1, 7 * weeks)
+    around, same_day = by_day.rangeBetween(-7 * weeks, 7 * weeks), by_day.rangeBetween(0, 0)
     reports = F.count(PERIOD_METRICS[0])
 
     def near(metric: str) -> Column:
-        total = F.coalesce(F.sum(metric).over(before), F.lit(0.0)) + F.coalesce(F.sum(metric).over(after), F.lit(0.0))
-        return F.try_divide(total, F.col("neighbours"))
+        """The mean of the neighbours; a report of the day itself, which a missing day has not, does not count."""
+        others = F.sum(metric).over(around) - F.coalesce(F.sum(metric).over(same_day), F.lit(0))
+        return F.try_divide(others.cast("double"), F.col("neighbours"))
+
+    def usual(metric: str) -> Column:
+        return F.try_divide(F.sum(metric).over(weekday).cast("double"), reports.over(weekday))
 
     est = (
-        days.withColumn("neighbours", reports.over(before) + reports.over(after))
+        days.withColumn("neighbours", reports.over(around) - reports.over(same_day))
         .select(
-            "store", "day", "_gap", "neighbours", reports.over(weekday).alias("_reports"),
-            *[near(m).alias(f"_near_{m}") for m in PERIOD_METRICS], *[F.avg(m).over(weekday).alias(f"_usual_{m}") for m in PERIOD_METRICS],
+            "store", "day", "_weekday", "_gap", "neighbours", reports.over(weekday).alias("_reports"),
+            *[near(m).alias(f"_near_{m}") for m in PERIOD_METRICS], *[usual(m).alias(f"_usual_{m}") for m in PERIOD_METRICS],
         )
         .where("_gap")
+        .dropDuplicates(["store", "_weekday", "day"])
     )
     method = F.when(F.col("neighbours") > 0, "near_weeks").when(F.col("_reports") > 0, "weekday_mean").otherwise("closed_weekday")
     return tag_holidays(est, rules, calendar=calendar).select(
