@@ -37,6 +37,12 @@ def test_rows_outside_the_dates_asked_are_left_out_before_rows_merge(spark):
     assert "_from" in plan.split(merge)[1]
 
 
+def test_range_totals_read_the_ledger_once(spark):
+    t = tables(spark, write_tables(spark, rows=[_row(1, "a.xlsx", 2, "2024-01-10", "2254", 10, 0, 0, 0, 10)]))
+    plan = _plan(compare_stores(ledger(spark, t.folder), t.store_selections))
+    assert sum("Aggregate [" in line and "grand_total" in line and "extras" in line for line in plan.splitlines()) == 1
+
+
 def test_files_are_linked_by_digests_that_tell_nulls_apart(spark):
     cells = "store string, ts timestamp_ntz, sales decimal(12,2), refunds decimal(12,2), gift_card decimal(12,2), shopper decimal(12,2), grand_total decimal(12,2), extras array<struct<key:string,value:string>>"
     at = dt.datetime(2024, 1, 1, 0, 0, 0, 1)

@@ -2,8 +2,8 @@
 
 Every requested range is a total over [start 00:00, end 00:00] of one store
 (a row at 10:00 on the end date is outside).  ``running_totals`` folds the
-ledger to running sums per store and calendar day, and ``range_totals`` looks
-up the two ends of each range there:
+ledger to running sums per store on the days that are asked for, and
+``range_totals`` looks up the two ends of each range there:
 
     total = through 00:00 of the end date - before the start date
 
@@ -31,24 +31,18 @@ def range_totals(ledger: DataFrame, ranges: DataFrame, metrics=PERIOD_METRICS) -
     ``<metric>`` totals; reversed ranges and unknown stores give 0.
 
     Both ends of a range are looked up in ``running_totals`` by store and day.
-    A date before the store's history finds nothing and counts 0; one after it
-    is moved to the day that follows the last.  Rows outside the dates that are
-    asked of their store cancel out, so they are left out from the start.
+    Rows outside the dates that are asked of their store cancel out, so they are
+    left out from the start.
     """
-    asked = ranges.where(F.col("start") <= F.col("end")).groupBy(F.col("store").alias("_store")).agg(F.min("start").alias("_from"), F.max("end").alias("_to"))
+    valid = ranges.where(F.col("start") <= F.col("end"))
+    asked = valid.groupBy(F.col("store").alias("_store")).agg(F.min("start").alias("_from"), F.max("end").alias("_to"))
     within = (F.col("store") == F.col("_store")) & in_closed_range("ts", F.col("_from"), F.col("_to"))
     ledger = ledger.join(F.broadcast(asked), within, "left_semi")  # one row per store
-    running = running_totals(ledger, metrics)
-    ends = ledger.groupBy("store").agg(F.date_add(to_day(F.max("ts")), 1).alias("_end"))
-    lookups = (
-        ranges.where(F.col("start") <= F.col("end"))
-        .join(ends, "store")
-        .select("key", "store", "_end", F.inline(F.array(
-            F.struct(F.lit(False).alias("_closes"), F.col("start").alias("day")),
-            F.struct(F.lit(True).alias("_closes"), F.col("end").alias("day")),
-        )))
-        .withColumn("day", F.least("day", "_end"))
-    )
+    lookups = valid.select("key", "store", F.inline(F.array(
+        F.struct(F.lit(False).alias("_closes"), F.col("start").alias("day")),
+        F.struct(F.lit(True).alias("_closes"), F.col("end").alias("day")),
+    )))
+    running = running_totals(ledger, lookups.select("store", "day"), metrics)
     sums = lookups.join(running, ["store", "day"]).groupBy("key").agg(*[
         F.sum(F.when(F.col("_closes"), F.col(f"_through_{m}")).otherwise(-F.col(f"_before_{m}"))).alias(m) for m in metrics
     ])
@@ -56,33 +50,31 @@ def range_totals(ledger: DataFrame, ranges: DataFrame, metrics=PERIOD_METRICS) -
     return out.select("key", *[zero_if_null(F.col(m)).alias(m) for m in metrics])
 
 
-def running_totals(ledger: DataFrame, metrics=PERIOD_METRICS) -> DataFrame:
-    """Running totals of each store on every calendar day from its first to the day after its last.
+def running_totals(ledger: DataFrame, days: DataFrame, metrics=PERIOD_METRICS) -> DataFrame:
+    """Running totals of each store on the days asked for, one row per distinct (store, day) of ``days``.
 
     ``_before_<metric>`` is the total of all earlier days, ``_through_<metric>``
-    adds the day's rows at 00:00.  The window of a store holds its reported days.
+    adds the day's rows at 00:00.  The days join the rows before these are summed
+    by day, so the ledger is read once, and a store's window holds its reported
+    and asked days.
     """
-    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
     day = to_day("ts")
-    midnight = F.col("ts") == day.cast("timestamp_ntz")
-    daily = rows.groupBy("store", day.alias("day")).agg(
-        *[F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL).alias(f"_all_{m}") for m in metrics],
-        *[F.coalesce(F.sum(F.when(midnight, F.col(m))), F.lit(0)).cast(TOTAL).alias(f"_midnight_{m}") for m in metrics],
+    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull()).select(
+        "store", day.alias("day"), (F.col("ts") == day.cast("timestamp_ntz")).alias("_midnight"), F.lit(False).alias("_asked"), *metrics
     )
-    by_day = Window.partitionBy("store").orderBy("day")
-    summed = daily.select(
-        "*", F.lead("day").over(by_day).alias("_next"),
-        *[F.sum(f"_all_{m}").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(TOTAL).alias(f"_sum_{m}") for m in metrics],
+    asked = days.where(F.col("store").isNotNull()).select("store", "day", F.lit(True).alias("_asked"))
+    daily = rows.unionByName(asked, allowMissingColumns=True).groupBy("store", "day").agg(
+        F.bool_or("_asked").alias("_asked"),
+        *[F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL).alias(f"_all_{m}") for m in metrics],
+        *[F.coalesce(F.sum(F.when(F.col("_midnight"), F.col(m))), F.lit(0)).cast(TOTAL).alias(f"_midnight_{m}") for m in metrics],
     )
-    until = F.coalesce(F.date_sub("_next", 1), F.date_add("day", 1))
-    days = summed.select("*", F.explode(F.sequence("day", until)).alias("_day"))
-    reported = F.col("_day") == F.col("day")
-    before = {m: F.col(f"_sum_{m}") - F.when(reported, F.col(f"_all_{m}")).otherwise(0) for m in metrics}
-    return days.select(
-        "store", F.col("_day").alias("day"),
+    so_far = Window.partitionBy("store").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {m: F.sum(f"_all_{m}").over(so_far) - F.col(f"_all_{m}") for m in metrics}
+    return daily.select(
+        "store", "day", "_asked",
         *[before[m].cast(TOTAL).alias(f"_before_{m}") for m in metrics],
-        *[(before[m] + F.when(reported, F.col(f"_midnight_{m}")).otherwise(0)).cast(TOTAL).alias(f"_through_{m}") for m in metrics],
-    )
+        *[(before[m] + F.col(f"_midnight_{m}")).cast(TOTAL).alias(f"_through_{m}") for m in metrics],
+    ).where("_asked").drop("_asked")
 
 
 def _long(df: DataFrame, keys, metrics, value_cols) -> DataFrame:
