@@ -1,6 +1,7 @@
 """What tasks hold and exchange grows slower than the ledger."""
 
 import datetime as dt
+import statistics
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tests.golden import _row, write_tables
 from tillbook.functions.dates import is_bad_day_text, parse_day_text
 from tillbook.operators.compare import compare_stores
 from tillbook.operators.deliveries import shared_row_links
-from tillbook.operators.forecasting import impute_gap_takings
+from tillbook.operators.forecasting import anomalous_days, impute_gap_takings
 from tillbook.operators.ledger_views import reported_days
 from tillbook.plans.common import ledger
 from tillbook.sources.tables import tables
@@ -65,6 +66,19 @@ def test_gap_estimates_compute_the_daily_totals_once(spark):
     assert sum("Aggregate [" in line and "extras" in line for line in plan.splitlines()) == 1
 
 
+def test_neighbours_of_a_day_are_looked_up_by_date(spark):
+    """Not by comparing it with all days around it; with gaps, and for two stores judged together."""
+    weeks = [w for w in range(120) if w not in (3, 57, 58)]
+    at = {w: dt.datetime(2022, 1, 3) + dt.timedelta(weeks=w) for w in weeks}
+    rows = [(store, at[w], Decimal(1000 if w == 60 else base + w % 3)) for store, base in (("A", 10), ("B", 20)) for w in weeks]
+    days = spark.createDataFrame(rows, "store string, ts timestamp_ntz, sales decimal(12,2)")
+    found = anomalous_days(days.select("*", *(F.lit(0).cast("decimal(12,2)").alias(m) for m in ("refunds", "gift_card", "shopper", "grand_total"))))
+    near = [w for w in weeks if 0 < abs(w - 60) <= 6 or abs(abs(w - 60) - 52) <= 6]
+    got = {(r["store"], r["day"], r["neighbours"], r["expected"]) for r in found.collect()}
+    assert got == {(s, at[60].date(), len(near), float(statistics.median(base + w % 3 for w in near))) for s, base in (("A", 10), ("B", 20))}
+    assert "lambda" not in _plan(found)
+
+
 def test_dates_with_and_without_white_space(spark):
     texts = ["2024-01-31", " 2024-01-31\n", "2024-01-31\n", "2024-01-31 ", "2024-13-01", "01/31/2024 10:00:00", " ", None, "x"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day_text("t").alias("ts"), F.coalesce(is_bad_day_text("t"), F.lit(False)).alias("bad"))

@@ -7,7 +7,12 @@ join per store is bounded by its days of history, never by its rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,7 @@ MAD_SCALE = 1.4826
 MEAN_AD_SCALE = 1.2533
 ANOMALY_THRESHOLD = 3.5
 LEAST_SPREAD = 0.01
+HISTORIES_AT_ONCE = 64  # of one store and weekday each, judged together in a few megabytes
 
 
 def forecast_sales(ledger: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
@@ -115,17 +121,35 @@ def impute_gap_takings(
     )
 
 
-def _median(sorted_values: Column) -> Column:
-    """Median of a sorted, non-empty array (mean of the two middle values when even)."""
-    n = F.size(sorted_values)
-    lo = F.try_element_at(sorted_values, F.greatest(((n + 1) / 2).cast("int"), F.lit(1)))
-    hi = F.try_element_at(sorted_values, (n / 2).cast("int") + 1)
-    return F.when(n > 0, (lo + hi) / 2)
-
-
-def _once(value: Column) -> Column:
-    """``value`` computed once per row: a later filter is not pushed below an explode, where it would repeat the work."""
-    return F.explode(F.array(value))
+def _median(ordered: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Median of the first ``size`` values of each sorted row (mean of the two middle values when even)."""
+    middle = np.stack([(size - 1) // 2, size // 2], axis=1)
+    return np.take_along_axis(ordered, middle, axis=1).sum(axis=1) / 2
+
+
+def _judge_days(batches: Iterator[pa.RecordBatch], weeks: int, min_neighbours: int) -> Iterator[pa.RecordBatch]:
+    """Each day of the gathered histories with the median of its neighbours, and their median and mean distance from it."""
+    apart = np.array(sorted({sign * 7 * n for n in (*range(1, weeks + 1), *range(52 - weeks, 53 + weeks)) for sign in (-1, 1)}))
+    for batch in batches:
+        for start in range(0, batch.num_rows, HISTORIES_AT_ONCE):
+            part = batch.slice(start, HISTORIES_AT_ONCE)
+            days, history = part.column("_days").flatten(), pc.list_parent_indices(part.column("_days")).to_numpy()
+            sales = days.field("sales").to_numpy()
+            key = history.astype(np.int64) * 2**32 + days.field("day").cast(pa.int32()).to_numpy()  # ascending, as days are sorted
+            wanted = key[:, None] + apart
+            found = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+            values = np.sort(np.where(key[found] == wanted, sales[found], np.nan), axis=1)  # missing ones last
+            size = np.count_nonzero(~np.isnan(values), axis=1)
+            judged = np.flatnonzero(size >= max(min_neighbours, 1))
+            values, size = values[judged], size[judged]
+            expected = _median(values, size)
+            distances = np.sort(np.abs(values - expected[:, None]), axis=1)
+            total = np.nancumsum(distances, axis=1)[:, -1]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("store").take(pa.array(history[judged])), days.field("day").take(pa.array(judged)), pa.array(sales[judged]),
+                 pa.array(expected), pa.array(_median(distances, size)), pa.array(total / size), pa.array(size.astype(np.int32))],
+                ["store", "day", "sales", "expected", "mad", "_meanad", "neighbours"],
+            )
 
 
 def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -> DataFrame:
@@ -134,9 +158,9 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -
     The baseline of a day is its seasonal neighbourhood: the same store and
     weekday within ``weeks`` weeks either side, in the same year and one year
     (52 weeks) before and after.  The days of a store and weekday, some 52 a
-    year, are gathered once and sorted; a day's neighbours then lie at most
-    52 + ``weeks`` places from it, so there is one shuffle and no join, and the
-    median and the median absolute deviation are exact.  A day is flagged when
+    year, are gathered once and sorted, and each day looks its neighbours up
+    there by date, so there is one shuffle and no join, and the median and the
+    median absolute deviation are exact.  A day is flagged when
     |sales - median| / scale exceeds 3.5, where scale is the larger of
     1.4826 * MAD and 1.2533 * mean absolute deviation from the median: the
     first resists outlying neighbours, the second keeps a dozen neighbours
@@ -146,26 +170,9 @@ def anomalous_days(ledger: DataFrame, weeks: int = 6, min_neighbours: int = 3) -
     """
     daily = daily_totals(ledger).select("store", "day", F.col("sales").cast("double").alias("sales"))
     history = daily.groupBy("store", iso_weekday("day").alias("weekday")).agg(F.sort_array(F.collect_list(F.struct("day", "sales"))).alias("_days"))
-    reach = 52 + weeks
-
-    def with_neighbours(one: Column, place: Column) -> Column:
-        around = F.slice("_days", F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
-
-        def is_neighbour(other: Column) -> Column:
-            apart = F.abs(F.datediff(other["day"], one["day"]))
-            return ((apart > 0) & (apart <= 7 * weeks)) | (F.abs(apart - 364) <= 7 * weeks)
-
-        values = F.transform(F.filter(around, is_neighbour), lambda other: other["sales"])
-        return F.struct(one["day"].alias("day"), one["sales"].alias("sales"), F.sort_array(values).alias("_vals"))
-
-    gathered = history.select("store", F.inline(F.transform("_days", with_neighbours)))
-    with_med = gathered.where(F.size("_vals") >= min_neighbours).select("*", _once(_median(F.col("_vals"))).alias("expected"))
-    absdev = F.transform("_vals", lambda v: F.abs(v - F.col("expected")))
-    scored = with_med.select("*", _once(F.sort_array(absdev)).alias("_dev")).select(
-        "store", "day", "sales", "expected",
-        _median(F.col("_dev")).alias("mad"),
-        F.try_divide(F.aggregate("_dev", F.lit(0.0), lambda acc, v: acc + v), F.size("_dev")).alias("_meanad"),
-        F.size("_vals").alias("neighbours"),
+    scored = history.select("store", "_days").mapInArrow(
+        partial(_judge_days, weeks=weeks, min_neighbours=min_neighbours),
+        "store string, day date, sales double, expected double, mad double, _meanad double, neighbours int",
     )
     least = F.greatest(F.abs("expected") * LEAST_SPREAD, F.lit(0.01))
     scale = F.greatest(F.lit(MAD_SCALE) * F.col("mad"), F.lit(MEAN_AD_SCALE) * F.col("_meanad"), least)
