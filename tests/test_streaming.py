@@ -97,6 +97,38 @@ def test_stream_equals_batch_after_restart_and_failure(spark, feed):
     assert days == {dt.date(2023, 12, 24), dt.date(2024, 1, 10)}
 
 
+def test_a_backlog_of_many_batches_derives_its_months_once(spark, feed):
+    folder, records = feed
+    t = tables(spark, folder)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(1, 8):
+        _land(spark, records, f"{root}/landing", {i})
+    derived = []
+
+    class Watched(ts.TakingsStream):
+        def refresh(self, spark, batch_id):
+            derived.append(batch_id)
+            super().refresh(spark, batch_id)
+
+    for _ in range(2):
+        Watched(f"{root}/state", t.stores, t.holiday_rules, t.gap_notes, outputs=("totals", "audit")).run(spark, f"{root}/landing", max_files_per_trigger=1)
+    assert derived == [6]
+    ledger = ingest.build_ledger(t.takings, t.deliveries, t.stores)
+    assert spark_rows(ts.read_daily_totals(spark, f"{root}/state")) == spark_rows(daily_totals(ledger))
+    assert spark_rows(ts.read_audit(spark, f"{root}/state")) == spark_rows(audit_ops.missing_day_audit(ledger, t.stores, t.gap_notes, t.holiday_rules))
+    assert not os.path.exists(f"{root}/state/ledger")
+
+
+def test_rejected_files_and_late_rows_need_no_stored_rows(spark, feed):
+    folder, records = feed
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, records, f"{root}/landing", {3, 5})
+    ts.TakingsStream(f"{root}/state", tables(spark, folder).stores, outputs=("alerts",)).run(spark, f"{root}/landing")
+    assert [r["source_file"] for r in ts.read_quarantine(spark, f"{root}/state").collect()] == ["bad.xlsx"]
+    assert [(r["delivery_id"], r["lateness"]) for r in ts.read_alerts(spark, f"{root}/state").collect()] == [(5, 245)]
+    assert not os.path.exists(f"{root}/state/rows")
+
+
 def test_silence_is_alerted_once_and_withdrawn(spark):
     """Roma stays away for 60 days, Ariccia for good; a rejected file does not speak for its store."""
     def at(day):
