@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.golden import _row, write_tables
 from tillbook.functions.dates import is_bad_day_text, parse_day_text
+from tillbook.operators import ingest
 from tillbook.operators.compare import compare_stores
 from tillbook.operators.deliveries import shared_row_links
 from tillbook.operators.forecasting import anomalous_days, impute_gap_takings
@@ -84,3 +85,14 @@ def test_dates_with_and_without_white_space(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_day_text("t").alias("ts"), F.coalesce(is_bad_day_text("t"), F.lit(False)).alias("bad"))
     day = dt.datetime(2024, 1, 31)
     assert [tuple(r) for r in rows.collect()] == [(day, False)] * 4 + [(None, True), (day.replace(hour=10), False), (None, False), (None, False), (None, True)]
+
+
+def test_rows_stay_in_place_when_the_accepted_files_are_picked(spark, monkeypatch):
+    rows = [_row(1, "a.xlsx", 2, "2024-01-10", "2254", 10, 0, 0, 0, 10), _row(2, "b.xlsx", 2, "ieri", "2254", 1, 0, 0, 0, 1)]
+    t = tables(spark, write_tables(spark, rows=rows))
+    accepted = ingest.accepted_rows(t.takings, t.deliveries, t.stores)
+    assert any("Join LeftSemi" in line and "strategy=broadcast" in line for line in _plan(accepted).splitlines())
+    monkeypatch.setattr(ingest, "BROADCAST_FILES", 0)
+    exchanged = ingest.accepted_rows(t.takings, t.deliveries, t.stores)
+    assert "strategy=broadcast" not in _plan(exchanged)
+    assert sorted(map(str, exchanged.collect())) == sorted(map(str, accepted.collect()))
