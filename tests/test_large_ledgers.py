@@ -12,6 +12,7 @@ from tillbook.operators import ingest
 from tillbook.operators.compare import compare_stores
 from tillbook.operators.deliveries import shared_row_links
 from tillbook.operators.forecasting import anomalous_days, impute_gap_takings
+from tillbook.operators.history import rows_with_spans
 from tillbook.operators.ledger_views import reported_days
 from tillbook.plans.common import ledger
 from tillbook.sources.tables import tables
@@ -96,3 +97,9 @@ def test_rows_stay_in_place_when_the_accepted_files_are_picked(spark, monkeypatc
     exchanged = ingest.accepted_rows(t.takings, t.deliveries, t.stores)
     assert "strategy=broadcast" not in _plan(exchanged)
     assert sorted(map(str, exchanged.collect())) == sorted(map(str, accepted.collect()))
+
+
+def test_rows_stay_in_place_when_they_get_the_span_of_their_file(spark):
+    t = tables(spark, write_tables(spark, rows=[_row(1, "a.xlsx", 2, "2024-01-10", "2254", 10, 0, 0, 0, 10)]))
+    plan = _plan(rows_with_spans(t.takings, t.deliveries, t.stores))
+    assert any("Join Inner" in line and "strategy=broadcast" in line for line in plan.splitlines())
