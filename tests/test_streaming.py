@@ -129,6 +129,20 @@ def test_rejected_files_and_late_rows_need_no_stored_rows(spark, feed):
     assert not os.path.exists(f"{root}/state/rows")
 
 
+def test_sheet_rows_are_read_once(spark, feed):
+    t = tables(spark, feed[0])
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    takings = spark.createDataFrame(t.takings.rdd.map(seen), t.takings.schema)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ts.TakingsStream(root, t.stores, outputs=("totals",)).ingest(takings, t.deliveries, 0)
+    assert read.value == t.takings.count()
+
+
 def test_silence_is_alerted_once_and_withdrawn(spark):
     """Roma stays away for 60 days, Ariccia for good; a rejected file does not speak for its store."""
     def at(day):
