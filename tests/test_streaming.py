@@ -143,6 +143,22 @@ def test_sheet_rows_are_read_once(spark, feed):
     assert read.value == t.takings.count()
 
 
+def test_amounts_are_not_read_for_rejected_files(spark, feed):
+    folder, records = feed
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, records, f"{root}/landing", {3, 5})
+    cells = []
+
+    class Watched(ts.TakingsStream):
+        def process_records(self, records, batch_id):
+            cells.extend(records.schema["rows"].dataType.elementType.names)
+            super().process_records(records, batch_id)
+
+    Watched(f"{root}/state", tables(spark, folder).stores, outputs=()).run(spark, f"{root}/landing")
+    assert cells == ["row_no", "day_text", "store_code"]
+    assert [r["source_file"] for r in ts.read_quarantine(spark, f"{root}/state").collect()] == ["bad.xlsx"]
+
+
 def test_silence_is_alerted_once_and_withdrawn(spark):
     """Roma stays away for 60 days, Ariccia for good; a rejected file does not speak for its store."""
     def at(day):
