@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.golden import HEADERS, SHEET, _row, write_tables
+from tests.golden import ARICCIA, HEADERS, SHEET, _row, write_tables
 from tests.oracle import spark_rows
 from tillbook.operators import audit as audit_ops
 from tillbook.operators import ingest
@@ -129,6 +129,52 @@ def test_rejected_files_and_late_rows_need_no_stored_rows(spark, feed):
     assert not os.path.exists(f"{root}/state/rows")
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Every other day of two months, besides rows without date or store; two codes share one store."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(0, 60, 2)]
+    rows = [_row(1, "a.xlsx", i, str(day), "2254", 1, 0, 0, 0, 1) for i, day in enumerate(days)]
+    rows += [_row(1, "a.xlsx", 90, None, "2254", 1, 0, 0, 0, 1), _row(1, "a.xlsx", 91, "2024-01-02", None, 1, 0, 0, 0, 1), rows[0]]
+    stores = [("2254", ARICCIA, dt.date(2023, 12, 30)), ("2255", ARICCIA, dt.date(2024, 2, 1))]
+    notes = [(ARICCIA, dt.date(2024, 1, 2), note) for note in ("closed", None)]
+    folder = write_tables(spark, rows=rows, deliveries=[_delivery(1, "a.xlsx")], stores=stores, notes=notes)
+    t = tables(spark, folder)
+    audit = audit_ops.missing_day_audit(ingest.build_ledger(t.takings, t.deliveries, t.stores), t.stores, t.gap_notes, t.holiday_rules)
+    return t, spark_rows(audit)
+
+
+def test_the_audit_stores_reported_days_by_month(spark, scattered):
+    t, audit = scattered
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = ts.TakingsStream(root, t.stores, t.holiday_rules, t.gap_notes, outputs=("audit",))
+    stream.ingest(t.takings, t.deliveries, 0)
+    stream.refresh(spark, 0)
+    assert spark.read.parquet(f"{root}/months").where("live").count() == 2
+    assert audit and spark_rows(ts.read_audit(spark, root)) == audit
+
+
+def test_the_audit_is_derived_anew_where_its_months_are_missing(spark, scattered):
+    t, audit = scattered
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    class WithoutMonths(ts.TakingsStream):
+        def _derive(self, *args):
+            pass
+
+    to_landing_records(t.takings, t.deliveries).write.parquet(f"{root}/landing/arrival=1")
+    for kind in (WithoutMonths, ts.TakingsStream):
+        kind(f"{root}/state", t.stores, t.holiday_rules, t.gap_notes, outputs=("audit",)).run(spark, f"{root}/landing")
+    assert spark_rows(ts.read_audit(spark, f"{root}/state")) == audit
+
+
+def test_unordered_audit_has_the_same_rows_without_a_sort(spark, scattered):
+    t, audit = scattered
+    ledger = ingest.build_ledger(t.takings, t.deliveries, t.stores)
+    unordered = audit_ops.missing_day_audit(ledger, t.stores, t.gap_notes, t.holiday_rules, ordered=False)
+    assert "rangepartitioning" not in unordered._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(unordered) == audit
+
+
 def test_sheet_rows_are_read_once(spark, feed):
     t = tables(spark, feed[0])
     read = spark.sparkContext.accumulator(0)

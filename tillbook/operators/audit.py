stream_missing_day_audit: keep reported days by month and skip the sort

Symptom: The stream exchanged 747 MB for 4.2 million sheet rows, 449 MB of it to land them.
Evidence: Spark's event log shows every reported day exchanged twice to store it, and the gaps computed twice to sort rows that are then dealt out anew. Stored rows carried store codes and row numbers that only alerts use.
Fix: Store one row per store and month with a bit per reported day, leave the audit unsorted, and store only the cells the outputs need. Reported days are no longer broadcast to the audit's join. The first run on an existing folder derives its audit anew.
Effect: at 1 GB of input CPU 1983 -> 1562 s, shuffle 8.74 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.12 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 8862 -> 6517 s, shuffle 52.70 -> 39.63 GB, spill 0.00 -> 0.00 GB, read 16.34 -> 12.99 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1896 -> 1550 s, shuffle 8.48 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 805 -> 638 MB.

@@ -73,20 +73,24 @@ def attach_notes(gap_days: DataFrame, notes: DataFrame) -> DataFrame:
     return joined.select("store", "day", F.coalesce("_saved", "note").alias("note"))
 
 
-def missing_day_audit(ledger: DataFrame, stores: DataFrame, notes: DataFrame, rules: DataFrame) -> DataFrame:
+def missing_day_audit(ledger: DataFrame, stores: DataFrame, notes: DataFrame, rules: DataFrame, ordered: bool = True) -> DataFrame:
     """store, day, holiday, note for every gap (and every saved note on it), ordered by store then day.
 
+    Without ``ordered`` the rows come in any order: to sort them, Spark computes the gaps twice.
+
     Holiday names come from a calendar over the audited range (earliest
     opening to latest report), derived from the one-row-per-store spans, so
     the gaps are computed once.
     """
     reported = reported_days(ledger)
     spans = audit_spans(ledger, stores, reported)
-    gap_days = missing_days(expected_days(spans), reported)
+    # a ledger stored by month is small beside its days, so Spark would broadcast them
+    gap_days = missing_days(expected_days(spans), reported.hint("merge"))
     bounds = spans.agg(F.min("opened_on").alias("lo"), F.max("last_day").alias("hi"))
     noted = attach_notes(gap_days, notes)
     tagged = tag_holidays(noted, rules, calendar=calendar_between(rules, bounds))
-    return tagged.select("store", "day", "holiday", "note").orderBy("store", "day")
+    audit = tagged.select("store", "day", "holiday", "note")
+    return audit.orderBy("store", "day") if ordered else audit
 
 
 def count_missing_days(audit: DataFrame) -> DataFrame:

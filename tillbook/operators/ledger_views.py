@@ -48,17 +48,26 @@ def dated_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull()).withColumn("day", to_day("ts"))
 
 
+def reported_months(ledger: DataFrame) -> DataFrame:
+    """One row per store and month with a dated ledger row; ``days`` has the bit of each reported day set, the lowest for the first."""
+    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
+    return rows.groupBy("store", month_start("ts").alias("month")).agg(F.expr("bit_or(shiftleft(1, day(ts) - 1))").alias("days"))
+
+
+def days_of_months(months: DataFrame) -> DataFrame:
+    """The (store, day) pairs behind ``reported_months``."""
+    days = months.select("store", "days", F.explode(F.sequence("month", F.last_day("month"))).alias("day"))
+    return days.where("getbit(days, day(day) - 1) = 1").select("store", "day")
+
+
 def reported_days(ledger: DataFrame) -> DataFrame:
     """Distinct (store, day) pairs with at least one ledger row.
 
     The days of a month are gathered as the bits of one number, so tasks that
     read the ledger hold one row per store and month instead of one per day.
     """
-    rows = ledger.where(F.col("store").isNotNull() & F.col("ts").isNotNull())
-    months = rows.groupBy("store", month_start("ts").alias("_month")).agg(F.expr("bit_or(shiftleft(1, day(ts) - 1))").alias("_bits"))
-    days = months.select("store", "_bits", F.explode(F.sequence("_month", F.last_day("_month"))).alias("day"))
     # the exchange shows Spark the true size of the days: by that of the months, it would broadcast them to joins
-    return days.where("getbit(_bits, day(day) - 1) = 1").select("store", "day").repartition("store", "day")
+    return days_of_months(reported_months(ledger)).repartition("store", "day")
 
 
 def last_reported_day(ledger: DataFrame) -> DataFrame:
